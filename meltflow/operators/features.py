@@ -10,10 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meltflow.functions.exprs import floor_zero, safe_div
+from meltflow.operators.ranks import unpivot_columns
 
 # Oxygen needed per kWh of furnace energy.
 OXYGEN_PER_KWH = 0.002
@@ -96,42 +98,52 @@ def standard_scale(df: DataFrame, col: str = "lm_wt", out: str | None = None) ->
 # --------------------------------------------------------------------------
 
 
-def yeo_johnson_expr(x: Column, lam: float) -> Column:
-    """psi(x, lambda) of Yeo and Johnson (Biometrika, 2000)."""
-    if abs(lam) < 1e-12:
-        pos = F.log1p(x)
-    else:
-        pos = (F.pow(x + 1, F.lit(lam)) - 1) / F.lit(lam)
-    if abs(lam - 2) < 1e-12:
-        neg = -F.log1p(-x)
-    else:
-        neg = -(F.pow(1 - x, F.lit(2 - lam)) - 1) / F.lit(2 - lam)
+def yeo_johnson_expr(x: Column, lam: float | Column) -> Column:
+    """psi(x, lambda) of Yeo and Johnson (Biometrika, 2000); ``lam`` may be a column."""
+    if not isinstance(lam, Column):
+        lam = F.lit(float(lam))
+    pos = F.when(F.abs(lam) < 1e-12, F.log1p(x)).otherwise((F.pow(x + 1, lam) - 1) / lam)
+    neg = F.when(F.abs(lam - 2) < 1e-12, -F.log1p(-x)).otherwise(-(F.pow(1 - x, 2 - lam) - 1) / (2 - lam))
     return F.when(x >= 0, pos).otherwise(neg)
 
 
-def _score_grid(df: DataFrame, cols: Sequence[str], grids: dict[str, list[float]]) -> dict[str, list[tuple]]:
-    """One pass: for every column and lambda, (lambda, loglik, mean, var) of psi."""
-    aggs = []
-    for ci, c in enumerate(cols):
-        x = F.col(c)
-        aggs += [
-            F.count(x).alias(f"n{ci}"),
-            F.sum(F.signum(x) * F.log1p(F.abs(x))).alias(f"t{ci}"),
-        ]
-        for li, lam in enumerate(grids[c]):
-            psi = yeo_johnson_expr(x, lam)
-            aggs += [F.avg(psi).alias(f"m{ci}_{li}"), F.var_pop(psi).alias(f"v{ci}_{li}")]
-    row = df.agg(*aggs).first()
-    out = {}
-    for ci, c in enumerate(cols):
-        n, t = row[f"n{ci}"], row[f"t{ci}"]
-        scores = []
-        for li, lam in enumerate(grids[c]):
-            var = row[f"v{ci}_{li}"]
-            if n and var is not None and math.isfinite(var) and var > 0:
-                ll = -n / 2.0 * math.log(var) + (lam - 1.0) * t
-                scores.append((lam, ll, row[f"m{ci}_{li}"], var))
-        out[c] = scores
+def yeo_johnson_value(x: float, lam: float) -> float:
+    """psi(x, lambda) for one scalar."""
+    if x >= 0:
+        return math.log1p(x) if abs(lam) < 1e-12 else ((x + 1) ** lam - 1) / lam
+    return -math.log1p(-x) if abs(lam - 2) < 1e-12 else -((1 - x) ** (2 - lam) - 1) / (2 - lam)
+
+
+def _score_grid(counts: DataFrame, grids: dict[str, list[float]], refs: dict[str, float]) -> dict[str, list[tuple]]:
+    """One pass: ``(lambda, sum c*d, sum c*d^2)`` per column and lambda, d = psi(x) - psi(x_ref).
+
+    The grid is data: each distinct value meets every lambda of its column,
+    so the plan holds one small expression instead of one per lambda.
+    Shifting by psi at the column mean keeps the variance free of cancellation.
+    """
+    spark = counts.sparkSession
+    rows = []
+    for c, grid in grids.items():
+        for lam in grid:
+            try:
+                ref = yeo_johnson_value(refs[c], lam)
+            except OverflowError:
+                continue
+            rows.append((c, float(lam), float(ref)))
+    grid_df = spark.createDataFrame(rows, "column_name string, lam double, ref double")
+    d = yeo_johnson_expr(F.col("x"), F.col("lam")) - F.col("ref")
+    scored = (
+        counts.join(F.broadcast(grid_df), "column_name")
+        .withColumn("d", d)
+        .groupBy("column_name", "lam", "ref")
+        .agg(F.sum(F.col("c") * F.col("d")).alias("s1"), F.sum(F.col("c") * F.col("d") * F.col("d")).alias("s2"))
+        .collect()
+    )
+    out: dict[str, list[tuple]] = {c: [] for c in grids}
+    for r in scored:
+        out[r["column_name"]].append((r["lam"], r["ref"], r["s1"], r["s2"]))
+    for c in out:
+        out[c].sort()
     return out
 
 
@@ -140,47 +152,68 @@ def fit_yeo_johnson(
     cols: Sequence[str],
     lo: float = -4.0,
     hi: float = 6.0,
-    points: int = 41,
-    tol: float = 1e-7,
-    max_rounds: int = 40,
+    points: int = 101,
+    tol: float = 1e-6,
+    max_rounds: int = 30,
 ) -> dict[str, tuple[float, float, float]]:
     """Maximum-likelihood lambda per column, with the mean and variance of psi.
 
-    Each round scores a grid of lambdas for all columns in one aggregate pass,
-    then narrows each column's range to the neighbours of its best point (or
-    shifts it when the best point is at an edge).  Returns
-    ``{column: (lambda, mean_psi, var_psi)}``; columns without two distinct
-    values are absent.
+    The log-likelihood -n/2 * log(var psi) + (lambda - 1) * sum(sign(x) log1p|x|)
+    is scored on a grid of lambdas for all columns in one aggregate pass over
+    the distinct values (weighted by their counts); each round narrows a
+    column's range to the neighbours of its best lambda, or shifts it when the
+    best lies on an edge.  Returns ``{column: (lambda, mean_psi, var_psi)}``;
+    columns without two distinct values are absent.
     """
     cols = list(cols)
-    ranges = {c: (lo, hi) for c in cols}
-    best: dict[str, tuple[float, float, float]] = {}
-    active = list(cols)
-    for _ in range(max_rounds):
-        if not active:
-            break
-        grids = {c: [ranges[c][0] + (ranges[c][1] - ranges[c][0]) * i / (points - 1) for i in range(points)] for c in active}
-        scored = _score_grid(df, active, grids)
-        still = []
-        for c in active:
-            scores = scored[c]
-            if not scores:
-                continue
-            i = max(range(len(scores)), key=lambda k: scores[k][1])
-            lam, _, mean, var = scores[i]
-            best[c] = (lam, mean, var)
-            a, b = ranges[c]
-            step = (b - a) / (points - 1)
-            if i == 0 and lam <= grids[c][0]:
-                ranges[c] = (a - (b - a), a + step)
-            elif i == len(scores) - 1 and lam >= grids[c][-1]:
-                ranges[c] = (b - step, b + (b - a))
-            else:
-                ranges[c] = (lam - step, lam + step)
-            if step > tol:
-                still.append(c)
-        active = still
-    return best
+    long = unpivot_columns(df, cols, "column_name", "x").where(F.col("x").isNotNull())
+    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        base = counts.groupBy("column_name").agg(
+            F.sum("c").alias("n"),
+            F.sum(F.col("c") * F.signum("x") * F.log1p(F.abs("x"))).alias("t"),
+            (F.sum(F.col("c") * F.col("x")) / F.sum("c")).alias("xref"),
+            F.count(F.lit(1)).alias("distinct"),
+        ).collect()
+        info = {r["column_name"]: r for r in base if r["distinct"] >= 2}
+        ranges = {c: (lo, hi) for c in info}
+        best: dict[str, tuple[float, float, float]] = {}
+        active = list(info)
+        for _ in range(max_rounds):
+            if not active:
+                break
+            grids = {
+                c: [ranges[c][0] + (ranges[c][1] - ranges[c][0]) * i / (points - 1) for i in range(points)]
+                for c in active
+            }
+            scored = _score_grid(counts, grids, {c: info[c]["xref"] for c in active})
+            still = []
+            for c in active:
+                n, t = info[c]["n"], info[c]["t"]
+                cands = []
+                for lam, ref, s1, s2 in scored[c]:
+                    mean_d = s1 / n
+                    var = s2 / n - mean_d * mean_d
+                    if math.isfinite(var) and var > 0:
+                        cands.append((-n / 2.0 * math.log(var) + (lam - 1.0) * t, lam, ref + mean_d, var))
+                if not cands:
+                    continue
+                _, lam, mean, var = max(cands)
+                best[c] = (lam, mean, var)
+                a, b = ranges[c]
+                step = (b - a) / (points - 1)
+                if lam <= grids[c][0] + step / 2:
+                    ranges[c] = (a - (b - a), a + step)
+                elif lam >= grids[c][-1] - step / 2:
+                    ranges[c] = (b - step, b + (b - a))
+                else:
+                    ranges[c] = (lam - step, lam + step)
+                if step > tol:
+                    still.append(c)
+            active = still
+        return best
+    finally:
+        counts.unpersist()
 
 
 def yeo_johnson(
