@@ -99,19 +99,35 @@ def standard_scale(df: DataFrame, col: str = "lm_wt", out: str | None = None) ->
 
 
 def yeo_johnson_expr(x: Column, lam: float | Column) -> Column:
-    """psi(x, lambda) of Yeo and Johnson (Biometrika, 2000); ``lam`` may be a column."""
+    """psi(x, lambda) of Yeo and Johnson (Biometrika, 2000); ``lam`` may be a column.
+
+    Written with ``expm1`` and ``log1p`` so that it stays accurate when
+    (x+1)^lambda is close to 1 or to 0.
+    """
     if not isinstance(lam, Column):
         lam = F.lit(float(lam))
-    pos = F.when(F.abs(lam) < 1e-12, F.log1p(x)).otherwise((F.pow(x + 1, lam) - 1) / lam)
-    neg = F.when(F.abs(lam - 2) < 1e-12, -F.log1p(-x)).otherwise(-(F.pow(1 - x, 2 - lam) - 1) / (2 - lam))
+    pos = F.when(F.abs(lam) < 1e-12, F.log1p(x)).otherwise(F.expm1(lam * F.log1p(x)) / lam)
+    neg = F.when(F.abs(lam - 2) < 1e-12, -F.log1p(-x)).otherwise(-F.expm1((2 - lam) * F.log1p(-x)) / (2 - lam))
     return F.when(x >= 0, pos).otherwise(neg)
 
 
 def yeo_johnson_value(x: float, lam: float) -> float:
     """psi(x, lambda) for one scalar."""
     if x >= 0:
-        return math.log1p(x) if abs(lam) < 1e-12 else ((x + 1) ** lam - 1) / lam
-    return -math.log1p(-x) if abs(lam - 2) < 1e-12 else -((1 - x) ** (2 - lam) - 1) / (2 - lam)
+        return math.log1p(x) if abs(lam) < 1e-12 else math.expm1(lam * math.log1p(x)) / lam
+    return -math.log1p(-x) if abs(lam - 2) < 1e-12 else -math.expm1((2 - lam) * math.log1p(-x)) / (2 - lam)
+
+
+def _yeo_johnson_delta(x: Column, lam: Column, ref: Column, a0: Column) -> Column:
+    """psi(x) - psi(x_ref) without cancellation.
+
+    For x and x_ref both non-negative, with a = log1p(x) and a0 = log1p(x_ref),
+    the difference is exp(lambda a0) * expm1(lambda (a - a0)) / lambda, which
+    keeps its precision even where psi itself is nearly constant.
+    """
+    a = F.log1p(x)
+    both = F.when(F.abs(lam) < 1e-12, a - a0).otherwise(F.exp(lam * a0) * F.expm1(lam * (a - a0)) / lam)
+    return F.when((x >= 0) & a0.isNotNull(), both).otherwise(yeo_johnson_expr(x, lam) - ref)
 
 
 def _score_grid(counts: DataFrame, grids: dict[str, list[float]], refs: dict[str, float]) -> dict[str, list[tuple]]:
@@ -129,9 +145,10 @@ def _score_grid(counts: DataFrame, grids: dict[str, list[float]], refs: dict[str
                 ref = yeo_johnson_value(refs[c], lam)
             except OverflowError:
                 continue
-            rows.append((c, float(lam), float(ref)))
-    grid_df = spark.createDataFrame(rows, "column_name string, lam double, ref double")
-    d = yeo_johnson_expr(F.col("x"), F.col("lam")) - F.col("ref")
+            a0 = math.log1p(refs[c]) if refs[c] >= 0 else None
+            rows.append((c, float(lam), float(ref), a0))
+    grid_df = spark.createDataFrame(rows, "column_name string, lam double, ref double, a0 double")
+    d = _yeo_johnson_delta(F.col("x"), F.col("lam"), F.col("ref"), F.col("a0"))
     scored = (
         counts.join(F.broadcast(grid_df), "column_name")
         .withColumn("d", d)
