@@ -355,22 +355,20 @@ def violin_stats(
 # Bootstrap interval of a group mean
 # --------------------------------------------------------------------------
 
-# Poisson draws for counts up to this size use the exact inverse CDF.
-POISSON_EXACT_MAX = 16
-POISSON_TERMS = 40
-
-
-def _poisson_cdf_table() -> list[list[float]]:
-    """Row c (0..POISSON_EXACT_MAX): P(K <= j) for j < POISSON_TERMS, K ~ Poisson(c)."""
-    table = []
-    for c in range(POISSON_EXACT_MAX + 1):
-        p, acc, row = math.exp(-c), 0.0, []
-        for j in range(POISSON_TERMS):
-            acc += p
-            row.append(min(acc, 1.0))
-            p = p * c / (j + 1)
-        table.append(row)
-    return table
+# Counts up to this size are drawn from the exact Poisson inverse CDF; larger
+# counts from the normal law with the same mean and variance.
+POISSON_EXACT_MAX = 2
+POISSON_TERMS = 14
+
+
+def poisson_cdf(c: int, terms: int = POISSON_TERMS) -> list[float]:
+    """P(K <= j) for j < terms, K ~ Poisson(c)."""
+    p, acc, out = math.exp(-c), 0.0, []
+    for j in range(terms):
+        acc += p
+        out.append(min(acc, 1.0))
+        p = p * c / (j + 1)
+    return out
 
 
 def _uniform(*parts: Column) -> Column:
@@ -380,12 +378,17 @@ def _uniform(*parts: Column) -> Column:
 
 
 def poisson_weight(c: Column, u1: Column, u2: Column) -> Column:
-    """A Poisson(c) draw: exact inverse CDF for small counts, normal beyond."""
-    cdf = F.element_at(F.array(*[F.array(*[F.lit(v) for v in row]) for row in _poisson_cdf_table()]), (F.least(c, F.lit(POISSON_EXACT_MAX)) + 1).cast("int"))
-    exact = sum(((u1 > cdf[j]).cast("int") for j in range(POISSON_TERMS)), F.lit(0))
+    """A Poisson(c) draw from two uniforms: exact for small counts, normal beyond.
+
+    The exact draw counts how many CDF thresholds (constants) lie below u1,
+    so it needs no table lookup per row.
+    """
+    draw = F.when(c == 0, F.lit(0.0))
+    for k in range(1, POISSON_EXACT_MAX + 1):
+        exact = sum(((u1 > F.lit(t)).cast("int") for t in poisson_cdf(k)), F.lit(0))
+        draw = draw.when(c == k, exact.cast("double"))
     z = F.sqrt(-2 * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    approx = F.greatest(F.lit(0.0), c + F.sqrt(c.cast("double")) * z)
-    return F.when(c <= POISSON_EXACT_MAX, exact.cast("double")).otherwise(approx)
+    return draw.otherwise(F.greatest(F.lit(0.0), c + F.sqrt(c.cast("double")) * z))
 
 
 def group_mean_ci(
@@ -406,7 +409,10 @@ def group_mean_ci(
     base = df.where(F.col(by).isNotNull() & F.col(col).isNotNull()).select(by, F.col(col).cast("double").alias("x"))
     stats = base.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean_production"))
     distinct = base.groupBy(by, "x").agg(F.count(F.lit(1)).alias("c"))
-    reps = distinct.select(by, "x", "c", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
+    # Distinct values times replicates is CPU work: spread it over every core
+    # with an explicit partition count, which adaptive execution keeps.
+    spread = distinct.repartition(df.sparkSession.sparkContext.defaultParallelism, by, "x")
+    reps = spread.select(by, "x", "c", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
     u1 = _uniform(F.lit(seed), F.col(by), F.col("x"), F.col("b"), F.lit(1))
     u2 = _uniform(F.lit(seed), F.col(by), F.col("x"), F.col("b"), F.lit(2))
     w = poisson_weight(F.col("c"), u1, u2)
