@@ -128,6 +128,11 @@ def stable_grades(spark: SparkSession, root: str) -> DataFrame:
     return R.stable_grades(load_model(spark, root))
 
 
+def composition_energy_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each lab chemistry value moves with energy per tonne."""
+    return R.composition_energy_correlation(load_model(spark, root))
+
+
 def composition_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit incomplete lab reports and append the findings to ``composition_audit_log``.
 

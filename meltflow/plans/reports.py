@@ -604,3 +604,50 @@ def composition_audit(quality: DataFrame, heats: DataFrame) -> DataFrame:
     return incomplete.join(heats.select("grade_id", "grade", "heat_no"), "heat_no").select(
         "grade_id", "grade", "heat_no", "missing_fields"
     )
+
+
+# --------------------------------------------------------------------------
+# Chemistry against energy
+# --------------------------------------------------------------------------
+
+
+def composition_energy_correlation(m: HeatModel) -> DataFrame:
+    """Pearson r between each chemistry value and energy per tonne, across heat numbers.
+
+    Lab reports sent twice as identical rows count once.  Per heat number the
+    mean of each present element (NULL and 0 mean missing) meets the mean
+    positive kWh per tonne of its metric records; only heat numbers that some
+    heat carries take part.  Both sides are reduced to one row per heat
+    number before the join, so the join is one-to-one whatever the repeats.
+    Out: ``element``, ``heat_count`` (heat numbers with both values),
+    ``correlation``; strongest absolute correlation first.
+    """
+    known = m.heat_master.select("heat_no")
+    reports = m.quality_analysis.dropDuplicates().join(known, "heat_no", "left_semi")
+    chemistry = reports.groupBy("heat_no").agg(
+        *[F.avg(F.when(~missing_number(c), F.col(c))).alias(c) for c in CHEMISTRY]
+    )
+    energy = (
+        m.process_metrics.where(_positive("kwh_per_ton"))
+        .join(known, "heat_no", "left_semi")
+        .groupBy("heat_no")
+        .agg(F.avg("kwh_per_ton").alias("kwh_per_ton"))
+    )
+    pairs = chemistry.join(energy, "heat_no").select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c.upper()).alias("element"), F.col(c).alias("x"), F.col("kwh_per_ton").alias("y"))
+                    for c in CHEMISTRY
+                ]
+            )
+        )
+    )
+    return (
+        pairs.groupBy("element")
+        .agg(
+            F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).alias("heat_count"),
+            F.corr("x", "y").alias("correlation"),
+        )
+        .orderBy(F.desc_nulls_last(F.abs("correlation")), F.asc("element"))
+    )
