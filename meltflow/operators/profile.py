@@ -1,8 +1,9 @@
-"""Profiling of a wide table: one wide aggregate per question, then unpivot.
+"""Profiling of a wide table: one pass per question, one small row per column.
 
-Every per-column statistic is computed in a single pass over the table (one
-``agg`` with an expression per column) and turned into rows with ``inline``;
-the result has one small row per column, in table order.
+A question with one or two statistics per column is a single wide ``agg``
+with an expression per column, turned into rows with ``inline``; the full
+column summary, with nine statistics per column, groups the long form
+``(column_name, value)`` instead.  Results come in table order.
 """
 
 from __future__ import annotations
@@ -182,31 +183,51 @@ MAIN_MEASURES = (
 )
 
 
+def _pair_r(df: DataFrame, pairs: Sequence[tuple[int, str, int, str]]) -> DataFrame:
+    """Pearson r per listed pair ``(pos_a, col_a, pos_b, col_b)`` of positions and names.
+
+    Rows are unpivoted into one ``(pair, x, y)`` row per pair and grouped by
+    pair, so partial sums combine map-side and the aggregate keeps a handful of
+    fields, inside whole-stage code generation, however many pairs there are.
+    A pair of a column with itself uses ``pearson_self``.
+    """
+    long = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("pos_a"), F.lit(a).alias("col_a"),
+                        F.lit(j).alias("pos_b"), F.lit(b).alias("col_b"),
+                        F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
+                    )
+                    for i, a, j, b in pairs
+                ]
+            )
+        )
+    )
+    return long.groupBy("pos_a", "col_a", "pos_b", "col_b").agg(
+        F.when(F.col("col_a") == F.col("col_b"), pearson_self("x")).otherwise(pearson("x", "y")).alias("r")
+    )
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = MAIN_MEASURES) -> DataFrame:
-    """Pearson r of every ordered pair of ``cols`` (diagonal included), long form."""
+    """Pearson r of every ordered pair of ``cols`` (diagonal included), long form, row-major."""
     cols = list(cols)
-    aggs, cells = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            name = f"r_{i}_{j}"
-            aggs.append((pearson_self(a) if i == j else pearson(a, b)).alias(name))
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            name = f"r_{min(i, j)}_{max(i, j)}"
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(name).alias("r")))
-    return df.agg(*aggs).select(F.inline(F.array(*cells)))
+    half = _pair_r(df, [(i, a, j, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i])
+    mirrored = half.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("pos_b").alias("pos_a"), F.col("col_b").alias("col_a"),
+        F.col("pos_a").alias("pos_b"), F.col("col_a").alias("col_b"), "r",
+    )
+    return half.unionByName(mirrored).orderBy("pos_a", "pos_b").select("col_a", "col_b", "r")
 
 
 def target_correlation(df: DataFrame, target: str = "production_mt", exclude: Sequence[str] = ("srno",)) -> DataFrame:
     """Every numeric column's r with ``target``, ranked by r descending, NULLs last."""
     cols = numeric_columns(df, exclude=exclude)
-    fields = {c: {"r": pearson_self(c) if c == target else pearson(c, target)} for c in cols}
-    ranked = _per_column(df, fields, cols)
+    ranked = _pair_r(df, [(i, c, -1, target) for i, c in enumerate(cols)])
     # One row per column: ranking this tiny table in one task is bounded by the schema width.
     w = Window.orderBy(F.desc_nulls_last("r"))
-    return ranked.select("column_name", "r", F.rank().over(w).alias("rank"))
+    return ranked.select(F.col("col_a").alias("column_name"), "r", F.rank().over(w).alias("rank"))
 
 
 # --------------------------------------------------------------------------
@@ -286,59 +307,64 @@ def modes(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return best.select("column_name", text.alias("mode"))
 
 
-SUMMARY_STATS = ("min", "max", "mean", "median", "std", "variance", "value_range", "skewness", "kurtosis")
-
-
 def column_summary(df: DataFrame) -> DataFrame:
     """Descriptive statistics per column.
 
     Numeric columns get min, max, mean, median, sample deviation and variance,
     range, and bias-corrected skewness (G1) and excess kurtosis (G2); all
-    columns get the mode as text.
+    columns get the mode as text.  The moments come from the long form
+    ``(column_name, v)`` grouped by column: partial aggregates combine map-side
+    and the row stays narrow enough for whole-stage code generation, which a
+    single aggregate with nine expressions per column would exceed.
     """
-    num = set(numeric_columns(df))
-    med = medians(df, [c for c in df.columns if c in num])
-    fields = {}
-    for c in df.columns:
-        x = F.col(c).cast("double")
-        if c in num:
-            n = F.count(x)
-            var_pop = F.var_pop(x)
-            g1 = F.skewness(x)
-            g2 = F.kurtosis(x)
-            skew = (
-                F.when(n < 3, F.lit(None))
-                .when(var_pop == 0, F.lit(0.0))
-                .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2))
-            )
-            kurt = (
-                F.when(n < 4, F.lit(None))
-                .when(var_pop == 0, F.lit(0.0))
-                .otherwise(((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
-            )
-            stats = {
-                "min": F.min(x),
-                "max": F.max(x),
-                "mean": F.avg(x),
-                "median": F.lit(med.get(c)).cast("double"),
-                "std": F.stddev_samp(x),
-                "variance": F.var_samp(x),
-                "value_range": F.max(x) - F.min(x),
-                "skewness": skew.cast("double"),
-                "kurtosis": kurt.cast("double"),
-            }
-        else:
-            stats = {k: F.lit(None).cast("double") for k in SUMMARY_STATS}
-        fields[c] = stats
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    type_map = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(types[c]))])
-    per_col = _per_column(df, fields, df.columns)
+    num = [c for c in df.columns if c in set(numeric_columns(df))]
+    med = medians(df, num)
+    n, var_pop = F.col("n"), F.col("var_pop")
+    skew = (
+        F.when(n < 3, F.lit(None))
+        .when(var_pop == 0, F.lit(0.0))
+        .otherwise(F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
+    )
+    kurt = (
+        F.when(n < 4, F.lit(None))
+        .when(var_pop == 0, F.lit(0.0))
+        .otherwise(((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    )
+    v = F.col("v")
+    moments = (
+        unpivot_columns(df, num)
+        .groupBy("column_name")
+        .agg(
+            F.count(v).alias("n"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+            F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"),
+            F.var_samp(v).alias("variance"),
+            F.var_pop(v).alias("var_pop"),
+            F.skewness(v).alias("g1"),
+            F.kurtosis(v).alias("g2"),
+        )
+        .select(
+            "column_name", "min", "max", "mean", "std", "variance",
+            (F.col("max") - F.col("min")).alias("value_range"),
+            skew.cast("double").alias("skewness"),
+            kurt.cast("double").alias("kurtosis"),
+        )
+    )
+    rows = [
+        (i, f.name, f.dataType.simpleString(), med.get(f.name))
+        for i, f in enumerate(df.schema.fields, start=1)
+    ]
+    columns = df.sparkSession.createDataFrame(
+        rows, "position int, column_name string, data_type string, median double"
+    )
     return (
-        per_col.join(modes(df), "column_name", "left")
+        columns.join(moments, "column_name", "left")
+        .join(modes(df), "column_name", "left")
         .orderBy("position")
         .select(
-            "column_name",
-            type_map[F.col("column_name")].alias("data_type"),
+            "column_name", "data_type",
             "min", "max", "mean", "median", "mode", "std", "variance", "value_range", "skewness", "kurtosis",
         )
     )
