@@ -1,4 +1,8 @@
-"""Every job with reference SQL returns what its SQL states, at sf0.01."""
+"""Every job with reference SQL returns what its SQL states.
+
+Checked on the sf0.01 tables and on the odd tables, which hold NULLs,
+repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +13,19 @@ from meltflow.plans.oracles import reference_sql
 from tests.helpers import duck_over, same_rows
 
 SQL = reference_sql()
+FOLDERS = ("sf0.01", "odd")
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    return duck_over(sf001)
+@pytest.fixture(scope="module", params=FOLDERS)
+def tables(request, data_dir):
+    root = f"{data_dir}/{request.param}"
+    return root, duck_over(root)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, sf001, duck, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, tables, name):
+    root, duck = tables
+    df = getattr(jobs, name)(spark, root)
     got = df.collect()
     rel = duck.sql(SQL[name])
     assert df.columns == rel.columns
