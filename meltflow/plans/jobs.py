@@ -133,6 +133,11 @@ def composition_energy_correlation(spark: SparkSession, root: str) -> DataFrame:
     return R.composition_energy_correlation(load_model(spark, root))
 
 
+def crew_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Heats, production, cycle times and energy per tonne per crew and month."""
+    return R.crew_performance(load_model(spark, root))
+
+
 def composition_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit incomplete lab reports and append the findings to ``composition_audit_log``.
 

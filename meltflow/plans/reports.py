@@ -651,3 +651,59 @@ def composition_energy_correlation(m: HeatModel) -> DataFrame:
         )
         .orderBy(F.desc_nulls_last(F.abs("correlation")), F.asc("element"))
     )
+
+
+# --------------------------------------------------------------------------
+# Crews
+# --------------------------------------------------------------------------
+
+
+def crew_performance(m: HeatModel) -> DataFrame:
+    """Monthly output and cycle times per furnace crew.
+
+    A heat (a heat-master row with positive production and a timestamp)
+    counts for every crew with a shift record of its heat number, once per
+    crew.  The crew's times average its shift records of those heats
+    (identical resent records count once, NULL times are skipped); energy per
+    tonne averages each heat's mean positive ``kwh_per_ton``.  Shift and
+    metric records are reduced to one row per heat number (and crew) before
+    the join, so repeated child keys never multiply heat rows.
+    """
+    times = ("tt_time", "melt_time", "ta_time")
+    crews = (
+        m.shift_performance.where(F.col("heat_no").isNotNull() & F.col("shift").isNotNull())
+        .distinct()
+        .groupBy("heat_no", F.col("shift").alias("crew"))
+        .agg(*[a for t in times for a in (F.sum(t).alias(f"s_{t}"), F.count(t).alias(f"n_{t}"))])
+    )
+    energy = (
+        m.process_metrics.where(F.col("heat_no").isNotNull() & (F.col("kwh_per_ton") > 0))
+        .groupBy("heat_no")
+        .agg(F.avg("kwh_per_ton").alias("heat_kwh_per_ton"))
+    )
+    heats = m.heat_master.where(_positive(PROD) & F.col("heat_ts").isNotNull()).select(
+        "heat_no", PROD, year_int("heat_ts").alias("year"), month_int("heat_ts").alias("month")
+    )
+    grouped = (
+        heats.join(crews, "heat_no")
+        .join(energy, "heat_no", "left")
+        .groupBy("crew", "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("heat_count"),
+            F.sum(PROD).alias("total_production"),
+            *[F.sum(f"s_{t}").alias(f"s_{t}") for t in times],
+            *[F.sum(f"n_{t}").alias(f"n_{t}") for t in times],
+            F.avg("heat_kwh_per_ton").alias("avg_energy_per_ton"),
+        )
+    )
+    return grouped.orderBy("crew", "year", "month").select(
+        "crew",
+        "year",
+        "month",
+        "heat_count",
+        "total_production",
+        safe_div("s_tt_time", "n_tt_time").alias("avg_tap_to_tap"),
+        safe_div("s_melt_time", "n_melt_time").alias("avg_melt_time"),
+        safe_div("s_ta_time", "n_ta_time").alias("avg_turnaround_time"),
+        "avg_energy_per_ton",
+    )
