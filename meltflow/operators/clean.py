@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from meltflow.functions.exprs import clamp, is_blank
 from meltflow.operators.joins import broadcast_if_small
-from meltflow.operators.profile import all_null_column_names, column_moments, floating_columns, zscore_flag
+from meltflow.operators.profile import all_null_column_names, floating_columns
 from meltflow.operators.ranks import exact_ranks, lower_cap, unpivot_columns, upper_cap
 
 SPARSE_COLUMNS = ("sen_open", "hot_cold", "temp_time")
@@ -105,12 +105,24 @@ def winsorize(df: DataFrame, cols: Sequence[str] | None = None, limit: float = 0
 
 
 def outlier_columns(df: DataFrame, cols: Sequence[str], z: float = 3.0) -> list[str]:
-    """Columns that still hold a value more than ``z`` population deviations out."""
-    moments = column_moments(df, cols)
-    flags = df.agg(
-        *[F.max(zscore_flag(c, *moments[c][:2], z).cast("int")).alias(f"f{i}") for i, c in enumerate(cols)]
-    ).first()
-    return [c for i, c in enumerate(cols) if flags[f"f{i}"]]
+    """Columns that still hold a value more than ``z`` population deviations out.
+
+    The value farthest from the mean is the column's minimum or maximum, so a
+    single pass for mean, deviation and extremes decides every column.
+    """
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.col(c).cast("double")
+        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+
+    def out(i: int) -> bool:
+        mean, sd = row[f"m{i}"], row[f"s{i}"]
+        if mean is None or sd is None or sd == 0:
+            return False
+        return any(abs(row[k] - mean) / sd > z for k in (f"lo{i}", f"hi{i}"))
+
+    return [c for i, c in enumerate(cols) if out(i)]
 
 
 def winsorize_flagged(
