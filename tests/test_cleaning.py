@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pandas as pd
@@ -48,6 +49,25 @@ def test_bracketed_rank_selection_equals_unbracketed(spark):
     assert approx == exact
 
 
+def test_bracketed_ranks_equal_sorted_values_with_a_hot_group(spark):
+    rng = random.Random(8)
+    rows = [("hot", rng.gauss(100.0, 15.0)) for _ in range(20000)]
+    rows += [("dup", float(rng.randint(0, 3))) for _ in range(3000)]
+    rows += [(None, rng.uniform(-1e6, 1e6)) for _ in range(1500)]
+    rows += [("tiny", 7.0), ("tiny", -2.5)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    reqs = [lower_cap(0.05), upper_cap(0.05)]
+    got = {(r["g"], r["tag"]): (r["n"], r["value"]) for r in exact_ranks(df, ["g"], "v", reqs, accuracy=200)}
+    by_group: dict = {}
+    for g, v in rows:
+        by_group.setdefault(g, []).append(v)
+    for g, vals in by_group.items():
+        s = sorted(vals)
+        n = len(s)
+        assert got[(g, "lo")] == (n, s[math.floor(0.05 * n)])
+        assert got[(g, "hi")] == (n, s[n - 1 - math.floor(0.05 * n)])
+
+
 def test_winsorize_flagged_only_caps_flagged_columns(spark):
     rows = [(i, float(i % 10), 1000.0 if i == 0 else float(i % 7)) for i in range(200)]
     df = spark.createDataFrame(rows, "srno long, flat double, spiky double")
