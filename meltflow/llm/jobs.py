@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meltflow.llm.boosted_trees import train_on, with_scores
 from meltflow.llm.byte_pairs import decode_ids, encode_texts, encoder_from
+from meltflow.llm.main_text import learn_potentials, main_texts
 from meltflow.llm.mixing import mix_documents
 from meltflow.llm.near_documents import near_duplicates
 from meltflow.llm.near_vectors import near_vectors
 from meltflow.llm.quality_rules import apply_quality_rules
+from meltflow.llm.shared_bytes import remove_shared_bytes
+from meltflow.llm.shared_words import remove_shared_words
 from meltflow.llm.surrogates import replace_private_details
 
 #: Key of the surrogates where the session sets none under spark.meltflow.surrogateKey.
@@ -24,11 +28,9 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get("spark.meltflow.surrogateKey", DEFAULT_KEY)
 
 
-def labelled_languages(spark: SparkSession, root: str) -> DataFrame:
+def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the labels cover, with their language as the domain to learn."""
-    checked = table(spark, root, "labels").select("doc_id").distinct()
-    docs = table(spark, root, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
-    return docs.join(checked, "doc_id", "left_semi")
+    return docs.select("doc_id", "text", F.col("lang").alias("domain")).join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +48,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Domain memberships and rates that lift small languages."""
-    return mix_documents(table(spark, root, "documents"), labelled_languages(spark, root))
+    docs = table(spark, root, "documents")
+    return mix_documents(docs, labelled_languages(docs, table(spark, root, "labels")))
 
 
 def document_surrogates(spark: SparkSession, root: str) -> DataFrame:
@@ -55,6 +58,27 @@ def document_surrogates(spark: SparkSession, root: str) -> DataFrame:
     return replace_private_details(docs, surrogate_key(spark))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_texts(table(spark, root, "pages"), learn_potentials())
+
+
+def document_byte_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What 50-byte strings of earlier documents take from each document."""
+    found = remove_shared_bytes(table(spark, root, "documents"), kept_as=lambda kept: F.sha2(kept, 256))
+    return found.withColumnRenamed("kept", "kept_sha256")
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned without those whose id has the checksum remainder 1."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    trees = train_on(docs, table(spark, root, "labels").where(~held_out))
+    return with_scores(docs, trees).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents whose five-word runs agree to 85 percent."""
     return near_duplicates(table(spark, root, "documents"), percent=85)
@@ -70,3 +94,9 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_word_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What 20-word passages that occur earlier take from each document."""
+    found = remove_shared_words(table(spark, root, "documents"), kept_as=lambda kept: F.sha2(kept, 256))
+    return found.withColumnRenamed("kept", "kept_sha256")

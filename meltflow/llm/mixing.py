@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meltflow.llm.frames import settled
-from meltflow.llm.quality_rules import text_words
 
 #: Letters whose frequencies tell languages of Latin script apart.
-LETTERS = list("acdeghilnorstuwzäçèéêíñóöüß")
+LETTERS = list("hkoquwzäèéñó")
 MAX_ROUNDS = 100
 
 
@@ -53,13 +52,13 @@ def _numbers(values: list[float]) -> Column:
 
 
 def with_memberships(docs: DataFrame, model: dict[str, tuple[float, list[float]]], text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens`` (words) and ``membership``, a probability per domain in the model's order."""
+    """``docs`` with ``n_tokens`` (one per four bytes) and ``membership``, a probability per domain in the model's order."""
     scores = F.array(*(
         F.lit(prior) + F.aggregate(F.zip_with("_letters", _numbers(logs), lambda n, w: n * w), F.lit(0.0), lambda a, b: a + b)
         for prior, logs in model.values()
     ))
     return (
-        docs.withColumn("n_tokens", F.size(text_words(F.col(text_col))).cast("double"))
+        docs.withColumn("n_tokens", F.coalesce(F.octet_length(text_col) / 4, F.lit(0.0)).cast("double"))
         .withColumn("_letters", letter_counts(F.col(text_col)))
         .withColumn("_scores", scores)
         .withColumn("_top", F.array_max("_scores"))
@@ -119,7 +118,7 @@ def mix_documents(
     rate = fit_rates(members, [weights.get(d, 0.0) for d in names] if weights else None)
     top = F.array_position("membership", F.array_max("membership")).cast("int")
     return members.select(
-        id_col, F.col("n_tokens").cast("long").alias("n_tokens"), F.element_at(F.array(*map(F.lit, names)), top).alias("domain"), "membership",
+        id_col, F.ceil("n_tokens").cast("long").alias("n_tokens"), F.element_at(F.array(*map(F.lit, names)), top).alias("domain"), "membership",
         F.when(F.col("n_tokens") > 0, rate).otherwise(1.0).alias("rate"),
     )
 

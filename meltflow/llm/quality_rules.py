@@ -96,9 +96,8 @@ def with_base_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _line_hashes(text: Column) -> Column:
-    """Hash of each line without case, spacing and punctuation."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
-    return F.transform(F.split(plain, "\n"), lambda line: F.xxhash64(F.trim(line)))
+    """Hash of each line without case and outer spaces."""
+    return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"), lambda line: F.xxhash64(F.trim(line)))
 
 
 def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:

@@ -30,7 +30,7 @@ GIVEN_NAMES = {
 }
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:(?=[a-f]*\d)[0-9a-f]{32,128}|(?=[A-F]*\d)[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
     "ip": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w)",
     "number": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
@@ -120,7 +120,10 @@ def replace_private_details(
     columns = [c for c in docs.columns if c != count_col]
     text = F.col(f"`{text_col}`")
     found = F.regexp_extract_all(text, F.lit(ANY_DETAIL), F.lit(0))
-    has_detail = F.coalesce(text.rlike(ANY_DETAIL), F.lit(False))
+    may_have = text.rlike("[0-9@]")
+    for title in MALE_TITLES + FEMALE_TITLES:
+        may_have = may_have | F.contains(text, F.lit(title))
+    has_detail = F.coalesce(may_have, F.lit(False))
     texts = docs.select(*(F.col(f"`{c}`") for c in columns))
     shared_case = lambda d: F.when(_kind(d).isin("email", "secret"), F.lower(d)).otherwise(d)
     mentions = (
