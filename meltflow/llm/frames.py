@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,15 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is computed once per row.
+
+    The optimizer copies plain columns into whatever uses them, even into functions
+    that run for each element of an array; it leaves those from a generator alone.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def block_pairs(members: DataFrame, limit: int) -> DataFrame:
     """Split groups into pairs of bounded blocks that tasks can compare.
 

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meltflow.llm.frames import settled
+from meltflow.llm.frames import settled, with_once
 
 #: Letters whose frequencies tell languages of Latin script apart.
 LETTERS = list("hkoquwzäèéñó")
@@ -57,16 +57,13 @@ def with_memberships(docs: DataFrame, model: dict[str, tuple[float, list[float]]
         F.lit(prior) + F.aggregate(F.zip_with("_letters", _numbers(logs), lambda n, w: n * w), F.lit(0.0), lambda a, b: a + b)
         for prior, logs in model.values()
     ))
-    return (
-        docs.withColumn("n_tokens", F.coalesce(F.octet_length(text_col) / 4, F.lit(0.0)).cast("double"))
-        .withColumn("_letters", letter_counts(F.col(text_col)))
-        .withColumn("_scores", scores)
-        .withColumn("_top", F.array_max("_scores"))
-        .withColumn("_odds", F.transform("_scores", lambda s: F.exp(s - F.col("_top"))))
-        .withColumn("_sum", F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b))
-        .withColumn("membership", F.transform("_odds", lambda o: o / F.col("_sum")))
-        .drop("_letters", "_scores", "_top", "_odds", "_sum")
-    )
+    docs = docs.withColumn("n_tokens", F.coalesce(F.octet_length(text_col) / 4, F.lit(0.0)).cast("double"))
+    docs = with_once(with_once(docs, "_letters", letter_counts(F.col(text_col))), "_scores", scores)
+    docs = with_once(docs, "_top", F.array_max("_scores"))
+    docs = with_once(docs, "_odds", F.transform("_scores", lambda s: F.exp(s - F.col("_top"))))
+    docs = with_once(docs, "_sum", F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b))
+    docs = with_once(docs, "membership", F.transform("_odds", lambda o: o / F.col("_sum")))
+    return docs.drop("_letters", "_scores", "_top", "_odds", "_sum")
 
 
 def _rate(steps: list[list[float]]) -> Column:

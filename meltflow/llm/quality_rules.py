@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meltflow.llm.frames import with_once
+
 SPACES = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
@@ -75,29 +77,28 @@ def with_base_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
         ),
     ).otherwise(F.array().cast("array<long>"))
     kept = [c for c in docs.columns if c not in {*counts, "base_failed"}]
-    return (
-        docs.select(*(F.col(f"`{c}`") for c in kept), text_words(F.col(text_col)).alias("_words"), lines.alias("_lines"))
-        .select(
-            *(F.col(f"`{c}`") for c in kept),
-            F.size("_words").cast("long").alias("n_words"),
-            F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-            _symbol_count(text).cast("long").alias("n_symbols"),
-            (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-            F.transform("_words", lambda w: F.xxhash64(w)).alias("_codes"),
-        )
-        .withColumn("_runs", runs)
-        .withColumn("n_repeat_words", _repeated_words(F.col("_runs")))
-        .withColumn(
-            "base_failed",
-            (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
-        )
-        .drop("_codes", "_runs")
+    counted = docs.select(*(F.col(f"`{c}`") for c in kept), text_words(F.col(text_col)).alias("_words"), lines.alias("_lines")).select(
+        *(F.col(f"`{c}`") for c in kept),
+        F.size("_words").cast("long").alias("n_words"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        _symbol_count(text).cast("long").alias("n_symbols"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.explode(F.array(F.transform("_words", lambda w: F.xxhash64(w)))).alias("_codes"),
+    )
+    counted = with_once(with_once(counted, "_runs", runs), "n_repeat_words", _repeated_words(F.col("_runs")))
+    return counted.drop("_codes", "_runs").withColumn(
+        "base_failed",
+        (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     )
 
 
-def _line_hashes(text: Column) -> Column:
-    """Hash of each line without case and outer spaces."""
-    return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"), lambda line: F.xxhash64(F.trim(line)))
+def _line_hash(line: Column) -> Column:
+    """Hash of a line without case and outer spaces."""
+    return F.xxhash64(F.trim(F.lower(line)))
+
+
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
 def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -108,7 +109,7 @@ def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select(
             F.col(id_col).alias("id"),
             F.xxhash64(F.col(host_col).cast("string")).alias("host"),
-            F.array_distinct(_line_hashes(F.col(text_col))).alias("all"),
+            F.array_distinct(F.transform(_lines(F.col(text_col)), _line_hash)).alias("all"),
         )
         .select("id", "host", "all", F.array_min("all").alias("first"))
         .select("id", "host", "first", F.array_min(F.array_remove("all", F.col("first"))).alias("second"), F.explode("all").alias("line"))
@@ -132,21 +133,22 @@ def apply_quality_rules(
     """``docs`` with the base counts, ``clean_text`` without boilerplate, ``removed_share`` and ``kept``."""
     judged = with_base_rules(docs, text_col).withColumn(
         "_lines",
-        F.arrays_zip(
-            _line_hashes(F.col(text_col)).alias("hash"),
-            F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), lambda x: F.length(x)).alias("size"),
-        ),
+        F.transform(_lines(F.col(text_col)), lambda x: F.struct(_line_hash(x).alias("hash"), F.length(x).alias("size"))),
     )
     lost = boilerplate_lines(docs, id_col, text_col, host_col).select(F.col("id").alias("_id"), F.col("lines").alias("_lost"))
     gone = lambda line: F.array_contains(F.col("_lost"), line)
-    total = F.aggregate("_lines", F.lit(0), lambda n, x: n + x["size"])
-    removed = F.aggregate(F.filter("_lines", lambda x: gone(x["hash"])), F.lit(0), lambda n, x: n + x["size"])
-    clean = F.array_join(
-        F.filter(F.split(text_col, "\n"), lambda line, i: ~gone(F.get("_lines", i)["hash"])), "\n"
+    sizes = F.aggregate(
+        "_lines",
+        F.struct(F.lit(0).alias("all"), F.lit(0).alias("gone")),
+        lambda n, x: F.struct(
+            (n["all"] + x["size"]).alias("all"), (n["gone"] + F.when(gone(x["hash"]), x["size"]).otherwise(0)).alias("gone")
+        ),
     )
+    share = F.transform(F.array(sizes), lambda n: n["gone"] / F.greatest(n["all"], F.lit(1)))
+    clean = F.array_join(F.filter(_lines(F.col(text_col)), lambda line: ~gone(_line_hash(line))), "\n")
     return (
         judged.join(lost, judged[id_col] == lost["_id"], "left")
-        .withColumn("removed_share", F.when(F.col("_lost").isNull(), 0.0).otherwise(removed / F.greatest(total, F.lit(1))))
+        .withColumn("removed_share", F.when(F.col("_lost").isNull(), 0.0).otherwise(F.get(share, 0)))
         .withColumn("clean_text", F.when(F.col("_lost").isNull(), F.col(text_col)).otherwise(clean))
         .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= MAX_REMOVED))
         .drop("_id", "_lost", "_lines")

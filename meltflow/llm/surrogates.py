@@ -144,7 +144,7 @@ def replace_private_details(
     )
     changed = (
         texts.where(has_detail)
-        .join(known, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")))
+        .join(known, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")), "left")
         .select(*(replaced.alias(c) if c == text_col else F.col(f"`{c}`") for c in columns), F.size(found).cast("long").alias(count_col))
     )
     return texts.where(~has_detail).withColumn(count_col, F.lit(0).cast("long")).unionByName(changed)
