@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meltflow.functions.exprs import round_half_even
-from meltflow.operators.joins import broadcast_if_small
 from meltflow.operators.ranks import exact_ranks, interpolate, interpolation_ranks
 
 PROD = "production_mt"
 OTHERS = "OTHERS"
-# The pivot of a cross-tab accepts at most this many column values.
-PIVOT_MAX_VALUES = 10_000
 
 
 # --------------------------------------------------------------------------
@@ -44,7 +41,7 @@ def enrich_heats(heats: DataFrame, grades: DataFrame, on: str = "grade") -> Data
     left = heats.select(*[F.col(c).alias(f"{c}_x") if c in shared else F.col(c) for c in heats.columns])
     right_cols = [c for c in grades.columns if c != on]
     right = grades.select(F.col(on), *[F.col(c).alias(f"{c}_y") if c in shared else F.col(c) for c in right_cols])
-    joined = left.join(broadcast_if_small(right), on, "left")
+    joined = left.join(right, on, "left")
     out_cols = [f"{c}_x" if c in shared else c for c in heats.columns]
     out_cols += [f"{c}_y" if c in shared else c for c in right_cols]
     return joined.select(*out_cols)
@@ -52,7 +49,7 @@ def enrich_heats(heats: DataFrame, grades: DataFrame, on: str = "grade") -> Data
 
 def with_section(heats: DataFrame, grades: DataFrame) -> DataFrame:
     """Heats with ``section`` from the grade row of their grade id (left join)."""
-    return heats.join(broadcast_if_small(grades.select("grade_id", "section")), "grade_id", "left")
+    return heats.join(grades.select("grade_id", "section"), "grade_id", "left")
 
 
 # --------------------------------------------------------------------------
@@ -355,40 +352,14 @@ def violin_stats(
 # Bootstrap interval of a group mean
 # --------------------------------------------------------------------------
 
-# Counts up to this size are drawn from the exact Poisson inverse CDF; larger
-# counts from the normal law with the same mean and variance.
-POISSON_EXACT_MAX = 2
+# Rows of a group are dealt into this many cells, which are drawn as a whole.
+BOOTSTRAP_CELLS = 4096
 POISSON_TERMS = 14
 
 
-def poisson_cdf(c: int, terms: int = POISSON_TERMS) -> list[float]:
-    """P(K <= j) for j < terms, K ~ Poisson(c)."""
-    p, acc, out = math.exp(-c), 0.0, []
-    for j in range(terms):
-        acc += p
-        out.append(min(acc, 1.0))
-        p = p * c / (j + 1)
-    return out
-
-
-def _uniform(*parts: Column) -> Column:
-    """A uniform draw in (0, 1) from a 64-bit hash of ``parts``."""
-    h = F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double")
-    return (h + F.lit(0.5)) / F.lit(float(1 << 53))
-
-
-def poisson_weight(c: Column, u1: Column, u2: Column) -> Column:
-    """A Poisson(c) draw from two uniforms: exact for small counts, normal beyond.
-
-    The exact draw counts how many CDF thresholds (constants) lie below u1,
-    so it needs no table lookup per row.
-    """
-    draw = F.when(c == 0, F.lit(0.0))
-    for k in range(1, POISSON_EXACT_MAX + 1):
-        exact = sum(((u1 > F.lit(t)).cast("int") for t in poisson_cdf(k)), F.lit(0))
-        draw = draw.when(c == k, exact.cast("double"))
-    z = F.sqrt(-2 * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    return draw.otherwise(F.greatest(F.lit(0.0), c + F.sqrt(c.cast("double")) * z))
+def poisson_cdf(terms: int = POISSON_TERMS) -> list[float]:
+    """P(K <= j) for j < terms, K ~ Poisson(1)."""
+    return [min(1.0, sum(math.exp(-1) / math.factorial(i) for i in range(j + 1))) for j in range(terms)]
 
 
 def group_mean_ci(
@@ -401,26 +372,26 @@ def group_mean_ci(
 ) -> DataFrame:
     """Exact group mean with a percentile bootstrap interval of the mean.
 
-    Poisson bootstrap: in every replicate each row is drawn a Poisson(1)
-    number of times, so ``c`` equal values are drawn Poisson(c) times in
-    total.  Equal values are counted first; the work is distinct values per
-    group times replicates, independent of the row count.
+    Rows are dealt by a hash into a fixed number of cells per group, which keep their
+    count and sum.  In every replicate each cell is drawn a Poisson(1) number of
+    times.  The work is groups times cells times replicates at any row count.
     """
-    base = df.where(F.col(by).isNotNull() & F.col(col).isNotNull()).select(by, F.col(col).cast("double").alias("x"))
+    row = F.xxhash64(*(F.col(f"`{c}`") for c in df.columns))
+    base = df.withColumn("cell", F.pmod(row, F.lit(BOOTSTRAP_CELLS))).where(F.col(by).isNotNull() & F.col(col).isNotNull())
+    base = base.select(by, "cell", F.col(col).cast("double").alias("x"))
     stats = base.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean_production"))
-    distinct = base.groupBy(by, "x").agg(F.count(F.lit(1)).alias("c"))
-    # Distinct values times replicates is CPU work: spread it over every core
-    # with an explicit partition count, which adaptive execution keeps.
-    spread = distinct.repartition(df.sparkSession.sparkContext.defaultParallelism, by, "x")
-    reps = spread.select(by, "x", "c", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
-    u1 = _uniform(F.lit(seed), F.col(by), F.col("x"), F.col("b"), F.lit(1))
-    u2 = _uniform(F.lit(seed), F.col(by), F.col("x"), F.col("b"), F.lit(2))
-    w = poisson_weight(F.col("c"), u1, u2)
+    cells = base.groupBy(by, "cell").agg(F.count(F.lit(1)).alias("c"), F.sum("x").alias("s"))
+    # Cells times replicates is CPU work: spread it over every core with an explicit
+    # partition count, which adaptive execution keeps.
+    spread = cells.repartition(df.sparkSession.sparkContext.defaultParallelism, by, "cell")
+    reps = spread.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(by), "cell", "b"), 11).cast("double") / float(1 << 53)
     means = (
-        reps.withColumn("w", w)
+        reps.withColumn("u", draw)
+        .withColumn("w", sum(((F.col("u") > F.lit(t)).cast("int") for t in poisson_cdf()), F.lit(0)))
+        .where("w > 0")
         .groupBy(by, "b")
-        .agg(F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"))
-        .where(F.col("sw") > 0)
+        .agg(F.sum(F.col("w") * F.col("c")).alias("sw"), F.sum(F.col("w") * F.col("s")).alias("sx"))
         .select(by, (F.col("sx") / F.col("sw")).alias("m"))
     )
     alpha = (1 - level) / 2
@@ -449,30 +420,19 @@ def crosstab_long(
 
     The matrix columns are the given ``col_values`` or every non-NULL value
     of ``col`` in the rows; its rows are every row value present (restricted
-    to ``row_values`` when given).  Built as a pivot with explicit values and
-    unpivoted again.
+    to ``row_values`` when given).  Every pair of the two is a row of the result.
     """
-    pairs = df.where(F.col(row).isNotNull())
+    pairs = df.where(F.col(row).isNotNull()).select(row, col)
     if row_values is not None:
-        pairs = pairs.join(F.broadcast(row_values.select(row)), row, "left_semi")
+        pairs = pairs.join(row_values.select(row), row, "left_semi")
     if col_values is None:
         pairs = pairs.where(F.col(col).isNotNull())
-        found = pairs.select(col).distinct().limit(PIVOT_MAX_VALUES + 1).collect()
-        if len(found) > PIVOT_MAX_VALUES:
-            raise ValueError(f"more than {PIVOT_MAX_VALUES} values of {col} to cross-tabulate")
-        col_values = sorted(r[0] for r in found)
-    col_values = list(col_values)
-    col_type = df.schema[col].dataType
-    if not col_values:
-        return df.sparkSession.createDataFrame([], T.StructType([df.schema[row], T.StructField(col, col_type), T.StructField(count_name, T.LongType())]))
-    wide = pairs.groupBy(row).pivot(col, col_values).agg(F.count(F.lit(1)))
-    cells = F.array(
-        *[
-            F.struct(F.lit(v).cast(col_type).alias(col), F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(count_name))
-            for v in col_values
-        ]
-    )
-    return wide.select(row, F.inline(cells))
+        columns = pairs.select(col).distinct()
+    else:
+        columns = df.sparkSession.createDataFrame([(v,) for v in col_values], T.StructType([df.schema[col]]))
+    counts = pairs.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_name))
+    grid = pairs.select(row).distinct().crossJoin(columns)
+    return grid.join(counts, [row, col], "left").select(row, col, F.coalesce(count_name, F.lit(0)).cast("long").alias(count_name))
 
 
 def top_crosstab(heats: DataFrame, grades: DataFrame, row: str = "grade", col: str = "section", k_rows: int = 15, k_cols: int = 10) -> DataFrame:

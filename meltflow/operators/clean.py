@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meltflow.functions.exprs import clamp, is_blank
-from meltflow.operators.joins import broadcast_if_small
 from meltflow.operators.profile import all_null_column_names, floating_columns
 from meltflow.operators.ranks import exact_ranks, lower_cap, unpivot_columns, upper_cap
 
@@ -135,7 +134,7 @@ def winsorize_flagged(
 
 
 def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, value, code, n_values)``: 0-based place among sorted distinct values."""
+    """``(column_name, value, code)``: 0-based place among sorted distinct values."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
     distinct = df.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
     by_col = Window.partitionBy("column_name")
@@ -143,51 +142,16 @@ def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "column_name",
         "value",
         (F.row_number().over(by_col.orderBy("value")) - 1).cast("int").alias("code"),
-        F.count(F.lit(1)).over(by_col).cast("int").alias("n_values"),
     )
 
 
-# Up to this many distinct labels are applied through a map literal, no join.
-LABEL_MAP_MAX = 100_000
-
-
 def label_encode(df: DataFrame, cols: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """Replace each column by the code of its value in code-point order; NULL gets the count.
-
-    The code table holds one row per distinct label.  When it is small it is
-    applied as a map literal, so the heat rows never shuffle; otherwise it is
-    joined (broadcast after a size check).
-    """
+    """Replace each column by the code of its value in code-point order; NULL gets the count."""
     codes = label_codes(df, cols)
-    rows = codes.limit(LABEL_MAP_MAX + 1).collect()
-    if len(rows) > LABEL_MAP_MAX:
-        return _label_encode_by_join(df, codes, cols)
-    per_col: dict[str, dict[str, int]] = {c: {} for c in cols}
-    for r in rows:
-        per_col[r["column_name"]][r["value"]] = r["code"]
-    exprs = {}
-    for c in cols:
-        mapping = per_col[c]
-        n_values = F.lit(len(mapping))
-        if mapping:
-            lookup = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))])
-            code = F.try_element_at(lookup, F.col(c).cast("string"))
-        else:
-            code = F.lit(None)
-        exprs[c] = F.coalesce(code, n_values).cast("int")
-    return df.withColumns(exprs)
-
-
-def _label_encode_by_join(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
-    codes = broadcast_if_small(codes)
+    sizes = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in cols:
-        table = codes.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}"),
-            F.col("n_values").alias(f"__n_{c}"),
-        )
-        n_values = table.agg(F.max(f"__n_{c}")).first()[0] or 0
-        out = out.join(table.drop(f"__n_{c}"), out[c].cast("string") == F.col(f"__v_{c}"), "left")
-        out = out.withColumn(c, F.coalesce(F.col(f"__code_{c}"), F.lit(n_values)).cast("int"))
-        out = out.drop(f"__v_{c}", f"__code_{c}")
+        table = codes.where(F.col("column_name") == c).select(F.col("value").alias("__value"), F.col("code").alias("__code"))
+        out = out.join(table, F.col(f"`{c}`").cast("string") == F.col("__value"), "left")
+        out = out.withColumn(c, F.coalesce("__code", F.lit(sizes.get(c, 0))).cast("int")).drop("__value", "__code")
     return out

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meltflow.operators.joins import broadcast_if_small
 
 DEFAULT_BUCKET_WIDTH = 1 << 17
 
@@ -44,6 +43,6 @@ def forward_fill(
     carried = last_per_bucket.select(
         "__bucket", *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__seed_{c}") for c in cols]
     )
-    out = staged.join(broadcast_if_small(carried), "__bucket", "left")
+    out = staged.join(carried, "__bucket", "left")
     filled = {c: F.coalesce(F.col(f"__in_{c}"), F.col(f"__seed_{c}")) for c in cols}
     return out.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])

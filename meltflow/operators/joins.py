@@ -1,4 +1,4 @@
-"""Join helpers that keep fan-out linear and broadcasts bounded.
+"""Join helpers that keep fan-out linear.
 
 Child tables (raw material, process metrics, shift records) are keyed by a
 heat number that repeats on both sides, so a literal join multiplies rows per
@@ -15,21 +15,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the plain
-    DataFrame is returned and Spark plans a shuffle join, with adaptive skew
-    handling splitting hot keys.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def rollup_children(
     child: DataFrame,

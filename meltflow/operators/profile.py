@@ -187,7 +187,7 @@ def _pair_r(df: DataFrame, pairs: Sequence[tuple[int, str, int, str]]) -> DataFr
     """Pearson r per listed pair ``(pos_a, col_a, pos_b, col_b)`` of positions and names.
 
     Rows are unpivoted into one ``(pair, x, y)`` row per pair and grouped by
-    pair, so partial sums combine map-side and the aggregate keeps a handful of
+    the pair's number, so partial sums combine map-side and the aggregate keeps a handful of
     fields, inside whole-stage code generation, however many pairs there are.
     A pair of a column with itself uses ``pearson_self``.
     """
@@ -195,19 +195,16 @@ def _pair_r(df: DataFrame, pairs: Sequence[tuple[int, str, int, str]]) -> DataFr
         F.inline(
             F.array(
                 *[
-                    F.struct(
-                        F.lit(i).alias("pos_a"), F.lit(a).alias("col_a"),
-                        F.lit(j).alias("pos_b"), F.lit(b).alias("col_b"),
-                        F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
-                    )
-                    for i, a, j, b in pairs
+                    F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                    for k, (_, a, _, b) in enumerate(pairs)
                 ]
             )
         )
     )
-    return long.groupBy("pos_a", "col_a", "pos_b", "col_b").agg(
-        F.when(F.col("col_a") == F.col("col_b"), pearson_self("x")).otherwise(pearson("x", "y")).alias("r")
-    )
+    found = long.groupBy("k").agg(pearson("x", "y").alias("other"), pearson_self("x").alias("self"))
+    names = [F.get(F.array(*(F.lit(p[i]) for p in pairs)), F.col("k")) for i in range(4)]
+    pos_a, col_a, pos_b, col_b = (n.alias(x) for n, x in zip(names, ("pos_a", "col_a", "pos_b", "col_b")))
+    return found.select(pos_a, col_a, pos_b, col_b, F.when(names[1] == names[3], F.col("self")).otherwise(F.col("other")).alias("r"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = MAIN_MEASURES) -> DataFrame:

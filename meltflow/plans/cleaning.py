@@ -3,7 +3,7 @@
 Order of steps (it matters: derived columns are capped on their own, and
 ratios see capped inputs):
 
-1. encode ``section`` as a sorted label code
+1. unify case and outer spaces of ``section`` and encode it as a sorted label code
 2. fill blank ``sen_open``, ``hot_cold`` and ``temp_time`` with 0; drop all-NULL columns
 3. integer heat numbers; upper-case texts; canonical grade code, ``Unknown`` when unreadable
 4. carry lab-report and previous-tap times down in line order; fill missing production with the mean
@@ -55,7 +55,7 @@ def preprocess_heats(
     Intermediate frames persisted on the way are appended to ``held`` so the
     caller can release them once the result is written.
     """
-    df = clean.label_encode(raw, ["section"])
+    df = clean.label_encode(raw.withColumn("section", F.lower(F.trim("section"))), ["section"])
     df = clean.fill_blanks(df)
     df = clean.drop_null_columns(df)
     df = clean.cast_heat_no(df)

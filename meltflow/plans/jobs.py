@@ -22,7 +22,7 @@ from meltflow.operators import profile as P
 from meltflow.operators.fill import forward_fill
 from meltflow.plans import reports as R
 from meltflow.plans.cleaning import materialize, preprocess_heats
-from meltflow.sources.catalog import export_table, publish_tables, read_export, shared_dir, write_table
+from meltflow.sources.catalog import export_table, publish_tables, read_export, shared_dir, warehouse_dir, write_table
 from meltflow.sources.model import MODEL_TABLES, SCHEMAS, HeatModel, load_heat_log, load_model, table_path
 from meltflow.sources.readers import load_table
 from meltflow.streaming import audit
@@ -205,7 +205,7 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
     returns ``(report_name, row_count)``.  ``out_dir`` defaults to a
     ``reports`` folder on the cluster's shared storage.
     """
-    out_dir = out_dir or shared_dir(spark, "reports")
+    out_dir = out_dir or f"{warehouse_dir(spark)}/reports"
     counts = []
     for name, df in report_frames(load_model(spark, root)).items():
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -240,7 +240,7 @@ def composition_audit_stream(spark: SparkSession, root: str, state_dir: str | No
         checkpoint=f"{state}/checkpoint",
     )
     query.awaitTermination()
-    return audit.read_audit_log(spark, sink)
+    return audit.publish_audit_log(spark, sink)
 
 
 # -- wide heat log: profiling -------------------------------------------------

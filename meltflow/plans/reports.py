@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meltflow.functions.exprs import (
+    pearson,
     missing_number,
     month_int,
     round_half_even,
     safe_div,
     year_int,
 )
-from meltflow.operators.joins import broadcast_if_small, rollup_children
+from meltflow.operators.joins import rollup_children
 from meltflow.sources.model import HeatModel
 
 PROD = "production_mt"
@@ -559,7 +560,7 @@ def grade_summary_between(
 
 def stable_grades(m: HeatModel, min_heats: int = 10, max_cv: float = 30, n: int = 50) -> DataFrame:
     """Grades whose heat-to-heat production varies least (population deviation)."""
-    names = broadcast_if_small(m.grade_master.select("grade_id", "grade"))
+    names = m.grade_master.select("grade_id", "grade")
     stats = (
         m.heat_master.where(_positive(PROD))
         .select("grade_id", PROD)
@@ -619,7 +620,7 @@ def composition_energy_correlation(m: HeatModel) -> DataFrame:
     positive kWh per tonne of its metric records; only heat numbers that some
     heat carries take part.  Both sides are reduced to one row per heat
     number before the join, so the join is one-to-one whatever the repeats.
-    Out: ``element``, ``heat_count`` (heat numbers with both values),
+    Out: ``element``, ``heat_no_count`` (heat numbers with both values),
     ``correlation``; strongest absolute correlation first.
     """
     known = m.heat_master.select("heat_no")
@@ -646,8 +647,8 @@ def composition_energy_correlation(m: HeatModel) -> DataFrame:
     return (
         pairs.groupBy("element")
         .agg(
-            F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).alias("heat_count"),
-            F.corr("x", "y").alias("correlation"),
+            F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).alias("heat_no_count"),
+            pearson("x", "y").alias("correlation"),
         )
         .orderBy(F.desc_nulls_last(F.abs("correlation")), F.asc("element"))
     )

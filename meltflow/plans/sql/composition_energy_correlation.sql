@@ -26,7 +26,7 @@ pairs AS (
     UNION ALL SELECT 'S', s, kwh_per_ton FROM joined
 )
 SELECT element,
-       count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS heat_count,
+       count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS heat_no_count,
        corr(x, y) AS correlation
 FROM pairs
 GROUP BY element

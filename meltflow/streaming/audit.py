@@ -67,3 +67,18 @@ def read_audit_log(spark: SparkSession, sink: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], AUDIT_SCHEMA)
         raise
+
+
+def publish_audit_log(spark: SparkSession, sink: str, database: str = "audit_stream") -> DataFrame:
+    """Show the stream's findings as table ``composition_audit_log`` of ``database`` and return them.
+
+    The database is the stream's own, apart from the findings of batch audits.
+    """
+    name = f"{database}.composition_audit_log"
+    found = read_audit_log(spark, sink)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if not found.isEmpty():
+        spark.catalog.createTable(name, path=sink, source="parquet")
+        spark.catalog.recoverPartitions(name)
+    return found

@@ -62,7 +62,7 @@ def _brute_force(heats, quality, metrics) -> dict[str, tuple[int, float]]:
 
 def test_matches_brute_force(spark):
     m, heats, quality, metrics = _model(spark)
-    got = {r.element: (r.heat_count, r.correlation) for r in R.composition_energy_correlation(m).collect()}
+    got = {r.element: (r.heat_no_count, r.correlation) for r in R.composition_energy_correlation(m).collect()}
     want = _brute_force(heats, quality, metrics)
     assert set(got) == set(want)
     for k, (n, r) in want.items():
