@@ -7,7 +7,7 @@ a name keeps its title and takes a given name of that title's gender.  One detai
 one surrogate in all documents, and two details never share one, nor is a surrogate
 some other detail of the corpus: candidates that collide are drawn anew.
 
-Defined cases: a null text stays null; texts without details stay as they are; rows
+Defined cases: addresses in mixed case get surrogates in lower case; a null text stays null; texts without details stay as they are; rows
 without an id and rows that repeat an id are replaced like any other.
 """
 
@@ -132,7 +132,8 @@ def replace_private_details(
         .select("_id", "written", _kind(F.col("written")).alias("kind"), shared_case(F.col("written")).alias("detail"))
     )
     surrogates = assign_surrogates(mentions.select("kind", "detail"), key)
-    in_case = F.when(F.col("written") == F.col("detail"), F.col("surrogate")).otherwise(F.upper("surrogate"))
+    shouted = (F.col("written") != F.col("detail")) & (F.col("written") == F.upper("written"))
+    in_case = F.when(shouted, F.upper("surrogate")).otherwise(F.col("surrogate"))
     known = (
         mentions.join(surrogates, ["kind", "detail"])
         .groupBy("_id")
