@@ -91,7 +91,8 @@ def suspect_texts(texts: DataFrame, units: Units, length: int, gram: int, within
                 settled_here = again & ~head
                 bucket[settled_here] = owner[order][settled_here] % buckets
                 cell = (bucket * 2 + again) * 2 + settled_here
-                by_cell = np.argsort(cell, kind="stable")
+                # In text order, so that the repeated ids of neighbours compress well.
+                by_cell = np.lexsort((order, cell))
                 edges = np.flatnonzero(np.r_[True, np.diff(cell[by_cell]) > 0])
                 at = order[by_cell]
                 kinds = cell[by_cell][edges]
