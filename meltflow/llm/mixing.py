@@ -25,17 +25,19 @@ LETTERS = list("hkoquwzäèéñó")
 MAX_ROUNDS = 100
 
 
-def letter_counts(text: Column) -> Column:
-    plain = F.lower(F.coalesce(text, F.lit("")))
-    return F.array(*((F.length(plain) - F.length(F.replace(plain, F.lit(c), F.lit("")))).cast("double") for c in LETTERS))
+def with_letter_counts(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with ``_letters``, how often the text holds each of ``LETTERS`` in upper or lower case."""
+    docs = with_once(docs, "_plain", F.lower(F.coalesce(text_col, F.lit(""))))
+    size = F.octet_length("_plain")
+    counts = F.array(*((size - F.octet_length(F.replace("_plain", F.lit(c), F.lit("")))) / len(c.encode()) for c in LETTERS))
+    return with_once(docs, "_letters", counts).drop("_plain")
 
 
 def learn_domains(labelled: DataFrame, domain_col: str = "domain", text_col: str = "text") -> dict[str, tuple[float, list[float]]]:
     """Log share and log letter frequencies of each domain; the domains must fit the driver."""
-    counts = labelled.where(F.col(domain_col).isNotNull()).select(
-        F.col(domain_col).cast("string").alias("domain"), letter_counts(F.col(text_col)).alias("counts")
-    )
-    sums = [F.sum(F.get("counts", i)).alias(f"l{i}") for i in range(len(LETTERS))]
+    labelled = labelled.where(F.col(domain_col).isNotNull()).select(F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"))
+    counts = with_letter_counts(labelled, "text")
+    sums = [F.sum(F.get("_letters", i)).alias(f"l{i}") for i in range(len(LETTERS))]
     rows = counts.groupBy("domain").agg(F.count(F.lit(1)).alias("n"), *sums).orderBy("domain").collect()
     if not rows:
         raise ValueError("the labelled table has no row with a domain")
@@ -58,7 +60,7 @@ def with_memberships(docs: DataFrame, model: dict[str, tuple[float, list[float]]
         for prior, logs in model.values()
     ))
     docs = docs.withColumn("n_tokens", F.coalesce(F.octet_length(text_col) / 4, F.lit(0.0)).cast("double"))
-    docs = with_once(with_once(docs, "_letters", letter_counts(F.col(text_col))), "_scores", scores)
+    docs = with_once(with_letter_counts(docs, text_col), "_scores", scores)
     docs = with_once(docs, "_top", F.array_max("_scores"))
     docs = with_once(docs, "_odds", F.transform("_scores", lambda s: F.exp(s - F.col("_top"))))
     docs = with_once(docs, "_sum", F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b))
