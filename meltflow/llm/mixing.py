@@ -33,10 +33,12 @@ def with_letter_counts(docs: DataFrame, text_col: str) -> DataFrame:
     return with_once(docs, "_letters", counts).drop("_plain")
 
 
-def learn_domains(labelled: DataFrame, domain_col: str = "domain", text_col: str = "text") -> dict[str, tuple[float, list[float]]]:
-    """Log share and log letter frequencies of each domain; the domains must fit the driver."""
-    labelled = labelled.where(F.col(domain_col).isNotNull()).select(F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"))
-    counts = with_letter_counts(labelled, "text")
+def learn_domains(labelled: DataFrame, domain_col: str = "domain") -> dict[str, tuple[float, list[float]]]:
+    """Log share and log letter frequencies of each domain; the domains must fit the driver.
+
+    ``labelled`` comes from ``with_letter_counts``, so that joins before this step need not move texts.
+    """
+    counts = labelled.where(F.col(domain_col).isNotNull()).select(F.col(domain_col).cast("string").alias("domain"), "_letters")
     sums = [F.sum(F.get("_letters", i)).alias(f"l{i}") for i in range(len(LETTERS))]
     rows = counts.groupBy("domain").agg(F.count(F.lit(1)).alias("n"), *sums).orderBy("domain").collect()
     if not rows:
@@ -110,8 +112,11 @@ def fit_rates(members: DataFrame, weights: list[float] | None = None, evenness:
 def mix_documents(
     docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``(id_col, n_tokens, domain, membership, rate)`` for every row of ``docs``."""
-    model = learn_domains(labelled, text_col=text_col)
+    """``(id_col, n_tokens, domain, membership, rate)`` for every row of ``docs``.
+
+    ``labelled`` has a ``domain`` and the counts of ``with_letter_counts``.
+    """
+    model = learn_domains(labelled)
     members = settled(with_memberships(docs.select(F.col(id_col), F.col(text_col)), model, text_col).drop(text_col))
     names = list(model)
     rate = fit_rates(members, [weights.get(d, 0.0) for d in names] if weights else None)
@@ -127,7 +132,7 @@ def repeated_by_rate(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id
 
     The rate's fraction is settled by a hash of the text, so a rerun repeats the same rows.
     """
-    model = learn_domains(labelled, text_col=text_col)
+    model = learn_domains(labelled)
     members = with_memberships(docs, model, text_col)
     rate = fit_rates(settled(members.select("n_tokens", "membership")))
     chance = F.pmod(F.xxhash64(text_col, id_col), F.lit(1_000_003)) / 1_000_003
