@@ -5,9 +5,10 @@ five-word runs.  The line rule looks across documents: lines that many unrelated
 documents of a host share are boilerplate and are removed, and a document that
 loses nearly all of its text by that is rejected.
 
-Copies of a page share all their lines without being boilerplate.  A line is
-therefore counted by its company, the smallest other line hash of the document, and
-its most common company does not count.
+Copies of a page share their lines without being boilerplate.  Documents whose whole
+texts agree in most word runs therefore form a group, and a line counts once for each
+group that has it.  Pages that consist of one template but for a few words are copies
+in this sense.
 
 Defined cases: a null text has no words and fails; documents without a host form one
 host; rows without an id lose no lines; rows that repeat an id are judged one by one
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meltflow.llm.frames import with_once
+from meltflow.llm.frames import connected_components, settled, with_once
 
 SPACES = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -27,8 +28,15 @@ SYMBOLS = "#*$%&|<>"
 RUN_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: Documents of a host that must share a line, beside its most common company.
+#: Groups of a host that must share a line, beside the first.
 MIN_SHARING = 20
+#: Groups with a line per document of its largest group; fewer are copies edited beyond recognition.
+MIN_OTHERS = 0.05
+#: Share of word runs in which near copies agree.
+COPY_AGREEMENT = 0.7
+SKETCH_SIZE = 64
+#: Samples of a sketch by which near copies find each other.
+SAMPLES = 8
 #: Share of a document's characters that its boilerplate may take.
 MAX_REMOVED = 0.8
 
@@ -101,28 +109,62 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _sketch(text: Column) -> Column:
+    """The smallest distinct hashes of a text's word runs, in order; equal texts have equal ones."""
+    codes = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACES), lambda w: F.hash(w))
+    runs = F.transform(F.array(codes), lambda c: F.transform(c, lambda w, i: F.hash(w, F.get(c, i + 1), F.get(c, i + 2))))
+    return F.slice(F.sort_array(F.array_distinct(F.flatten(runs))), 1, SKETCH_SIZE)
+
+
+def _agreement(a: Column, b: Column) -> Column:
+    """Estimated share of word runs that two texts have in common, from their sketches."""
+    both = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH_SIZE)
+    return F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both)
+
+
+def copy_groups(sketches: DataFrame) -> DataFrame:
+    """``(node, component)`` of the near copies among distinct rows of ``(node, sketch)``.
+
+    Sketches that agree on one of several samples of three hashes are candidates; each
+    is compared with the first one of its sample, so the work grows with the texts.
+    """
+    def sample(k: int) -> Column:
+        return F.xxhash64(F.lit(k), F.slice(F.sort_array(F.transform("sketch", lambda h: F.hash(h, F.lit(k)))), 1, 3))
+
+    keys = sketches.select("node", F.explode(F.array(*map(sample, range(SAMPLES)))).alias("key"))
+    firsts = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    pairs = keys.join(firsts.select("key", "first"), "key").where("node <> first").select("node", "first").distinct()
+    alike = (
+        pairs.join(sketches, "node")
+        .join(sketches.select(F.col("node").alias("first"), F.col("sketch").alias("other")), "first")
+        .where(_agreement(F.col("sketch"), F.col("other")) >= COPY_AGREEMENT)
+    )
+    return connected_components(alike.select(F.col("node").alias("a"), F.col("first").alias("b")))
+
+
 def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """``(id, lines)``: hashes of the lines that each document loses."""
     blank = F.xxhash64(F.lit(""))
-    lines = (
-        docs.where(F.col(id_col).isNotNull())
-        .select(
+    texts = with_once(
+        docs.where(F.col(id_col).isNotNull()).select(
             F.col(id_col).alias("id"),
             F.xxhash64(F.col(host_col).cast("string")).alias("host"),
-            F.array_distinct(F.transform(_lines(F.col(text_col)), _line_hash)).alias("all"),
-        )
-        .select("id", "host", "all", F.array_min("all").alias("first"))
-        .select("id", "host", "first", F.array_min(F.array_remove("all", F.col("first"))).alias("second"), F.explode("all").alias("line"))
-        .where(F.col("line") != blank)
-        .select("id", "host", "line", F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("company"))
+            F.array_remove(F.array_distinct(F.transform(_lines(F.col(text_col)), _line_hash)), blank).alias("all"),
+            F.col(text_col).alias("text"),
+        ),
+        "sketch",
+        _sketch(F.col("text")),
     )
-    others = F.sum("n") - F.max("n")
+    texts = settled(texts.where(F.size("all") > 0).select("id", "host", "all", "sketch", F.xxhash64("sketch").alias("node")))
+    groups = copy_groups(texts.select("node", "sketch").dropDuplicates(["node"]))
+    grouped = texts.join(groups, "node", "left").select("id", "host", "all", F.coalesce("component", "node").alias("group"))
+    lines = grouped.select("id", "host", "group", F.explode("all").alias("line"))
     shared = (
-        lines.groupBy("host", "line", "company")
+        lines.groupBy("host", "line", "group")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("host", "line")
-        .agg(others.alias("others"), F.sum("n").alias("n"))
-        .where((F.col("others") >= MIN_SHARING) & (2 * F.col("others") >= F.col("n")))
+        .agg(F.count(F.lit(1)).alias("groups"), F.max("n").alias("largest"))
+        .where((F.col("groups") > MIN_SHARING) & (F.col("groups") > MIN_OTHERS * F.col("largest")))
     )
     return lines.join(shared, ["host", "line"], "left_semi").groupBy("id").agg(F.collect_set("line").alias("lines"))
 
