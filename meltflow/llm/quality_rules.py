@@ -7,7 +7,8 @@ loses nearly all of its text by that is rejected.
 
 Copies of a page share their lines without being boilerplate.  Documents whose whole
 texts agree in most word runs therefore form a group, and a line counts once for each
-group that has it.  Pages that consist of one template but for a few words are copies
+group that has it.  It is boilerplate from a share of its host's groups on, so results
+do not depend on the size of the table.  Pages that consist of one template but for a few words are copies
 in this sense.
 
 Defined cases: a null text has no words and fails; documents without a host form one
@@ -28,8 +29,9 @@ SYMBOLS = "#*$%&|<>"
 RUN_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: Groups of a host that must share a line, beside the first.
-MIN_SHARING = 20
+#: Share of a host's groups that must have a line, and their least number, which rules out chance.
+SHARING = 0.01
+MIN_SHARING = 3
 #: Groups with a line per document of its largest group; fewer are copies edited beyond recognition.
 MIN_OTHERS = 0.05
 #: Share of word runs in which near copies agree.
@@ -159,12 +161,15 @@ def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = copy_groups(texts.select("node", "sketch").dropDuplicates(["node"]))
     grouped = texts.join(groups, "node", "left").select("id", "host", "all", F.coalesce("component", "node").alias("group"))
     lines = grouped.select("id", "host", "group", F.explode("all").alias("line"))
+    hosts = grouped.select("host", "group").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
     shared = (
         lines.groupBy("host", "line", "group")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("groups"), F.max("n").alias("largest"))
-        .where((F.col("groups") > MIN_SHARING) & (F.col("groups") > MIN_OTHERS * F.col("largest")))
+        .where((F.col("groups") >= MIN_SHARING) & (F.col("groups") > MIN_OTHERS * F.col("largest")))
+        .join(hosts, "host")
+        .where(F.col("groups") >= SHARING * F.col("of"))
     )
     return lines.join(shared, ["host", "line"], "left_semi").groupBy("id").agg(F.collect_set("line").alias("lines"))
 
