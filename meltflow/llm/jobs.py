@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meltflow.llm.boosted_trees import train_on, with_scores
 from meltflow.llm.byte_pairs import decode_ids, encode_texts, encoder_from
 from meltflow.llm.main_text import learn_potentials, main_texts
-from meltflow.llm.mixing import mix_documents, with_letter_counts
+from meltflow.llm.mixing import EXCERPT, mix_documents, telling_letters, with_letter_counts
 from meltflow.llm.near_documents import near_duplicates
 from meltflow.llm.near_vectors import near_vectors
 from meltflow.llm.quality_rules import apply_quality_rules
@@ -31,10 +31,12 @@ def surrogate_key(spark: SparkSession) -> str:
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Letter counts of the documents that the labels cover, with their language as the domain to learn.
 
-    Letters are counted before the join, which then moves no texts.
+    Letters are counted before the join, which then moves no whole texts.
     """
-    counted = with_letter_counts(docs.select("doc_id", "text", F.col("lang").alias("domain")), "text").drop("text")
-    return counted.join(labels.select("doc_id").distinct(), "doc_id")
+    covered = labels.select("doc_id").distinct()
+    texts = docs.select("doc_id", "text", F.col("lang").alias("domain"))
+    letters = telling_letters(texts.withColumn("text", F.substring("text", 1, EXCERPT)).join(covered, "doc_id"))
+    return with_letter_counts(texts, "text", letters).drop("text").join(covered, "doc_id")
 
 
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Mixing documents to target domain weights, in DataFrame functions only.
 
 A naive Bayes classifier, learned from a labelled table, gives each document a soft
-membership in every domain from the letters of its whole text.  Rates, how often a
+membership in every domain from letters of its whole text, those that tell the labelled
+domains apart.  Rates, how often a
 document is used, then follow from nonnegative least squares: the expected tokens of
 each domain, summed over documents, shall match the target.  The projected gradient
 only needs one sum per domain from each pass, so documents never leave their tasks.
@@ -14,60 +15,90 @@ keeps all rates at 1; an empty labelled table is an error.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meltflow.llm.frames import settled, with_once
 
-#: Letters whose frequencies tell languages of Latin script apart.
-LETTERS = list("hkoquwzäèéñó")
+#: Letters to count in all, shared out among the domains, and the least number for each.
+ALL_LETTERS = 20
+DOMAIN_LETTERS = 3
+#: Start of each labelled text from which the letters to count are chosen; the counts are of whole texts.
+EXCERPT = 300
 MAX_ROUNDS = 100
 
 
-def with_letter_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with ``_letters``, how often the text holds each of ``LETTERS`` in upper or lower case."""
+def telling_letters(labelled: DataFrame, text_col: str = "text", domain_col: str = "domain") -> list[str]:
+    """The letters of any script that tell the domains of a labelled table apart best."""
+    letters = F.explode(F.split(F.lower(F.substring(text_col, 1, EXCERPT)), "")).alias("letter")
+    found = labelled.where(F.col(domain_col).isNotNull()).select(F.col(domain_col).cast("string").alias("domain"), letters)
+    rows = found.groupBy("domain", "letter").agg(F.count(F.lit(1)).alias("n")).where(F.col("letter").rlike(r"^\p{L}$")).collect()
+    totals: Counter = Counter()
+    for r in rows:
+        totals[r.domain] += r.n
+    mean: Counter = Counter()
+    for r in rows:
+        mean[r.letter] += r.n / totals[r.domain] / len(totals)
+    scores: dict[str, list[tuple[float, str]]] = {d: [] for d in totals}
+    for r in rows:
+        share = r.n / totals[r.domain]
+        scores[r.domain].append((share * math.log(share / mean[r.letter]), r.letter))
+    each = max(DOMAIN_LETTERS, ALL_LETTERS // max(1, len(totals)))
+    return sorted({letter for found in scores.values() for _, letter in sorted(found, reverse=True)[:each]})
+
+
+def with_letter_counts(docs: DataFrame, text_col: str, letters: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``_counted``, the letters, and ``_letters``, how often the text holds each in upper or lower case.
+
+    Without ``letters``, those that tell the values of the column ``domain`` apart are counted.
+    """
+    letters = telling_letters(docs, text_col) if letters is None else letters
     docs = with_once(docs, "_plain", F.lower(F.coalesce(text_col, F.lit(""))))
     size = F.octet_length("_plain")
-    counts = F.array(*((size - F.octet_length(F.replace("_plain", F.lit(c), F.lit("")))) / len(c.encode()) for c in LETTERS))
-    return with_once(docs, "_letters", counts).drop("_plain")
+    counts = [(size - F.octet_length(F.replace("_plain", F.lit(c), F.lit("")))) / len(c.encode()) for c in letters]
+    docs = with_once(docs, "_letters", F.array(*counts).cast("array<double>")).drop("_plain")
+    return docs.withColumn("_counted", F.array(*map(F.lit, letters)).cast("array<string>"))
 
 
-def learn_domains(labelled: DataFrame, domain_col: str = "domain") -> dict[str, tuple[float, list[float]]]:
-    """Log share and log letter frequencies of each domain; the domains must fit the driver.
+def learn_domains(labelled: DataFrame, domain_col: str = "domain") -> tuple[list[str], dict[str, tuple[float, list[float]]]]:
+    """The counted letters, and log share and log letter frequencies of each domain; the domains must fit the driver.
 
     ``labelled`` comes from ``with_letter_counts``, so that joins before this step need not move texts.
     """
     counts = labelled.where(F.col(domain_col).isNotNull()).select(F.col(domain_col).cast("string").alias("domain"), "_letters")
-    sums = [F.sum(F.get("_letters", i)).alias(f"l{i}") for i in range(len(LETTERS))]
+    first = labelled.select("_counted").head()
+    letters = first[0] if first else []
+    sums = [F.sum(F.get("_letters", i)).alias(f"l{i}") for i in range(len(letters))]
     rows = counts.groupBy("domain").agg(F.count(F.lit(1)).alias("n"), *sums).orderBy("domain").collect()
     if not rows:
         raise ValueError("the labelled table has no row with a domain")
     total = sum(r.n for r in rows)
     model = {}
     for r in rows:
-        seen = [r[f"l{i}"] + 1.0 for i in range(len(LETTERS))]
+        seen = [r[f"l{i}"] + 1.0 for i in range(len(letters))]
         model[r.domain] = (math.log(r.n / total), [math.log(x / sum(seen)) for x in seen])
-    return model
+    return letters, model
 
 
 def _numbers(values: list[float]) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def with_memberships(docs: DataFrame, model: dict[str, tuple[float, list[float]]], text_col: str = "text") -> DataFrame:
+def with_memberships(docs: DataFrame, letters: list[str], model: dict[str, tuple[float, list[float]]], text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens`` (one per four bytes) and ``membership``, a probability per domain in the model's order."""
     scores = F.array(*(
         F.lit(prior) + F.aggregate(F.zip_with("_letters", _numbers(logs), lambda n, w: n * w), F.lit(0.0), lambda a, b: a + b)
         for prior, logs in model.values()
     ))
     docs = docs.withColumn("n_tokens", F.coalesce(F.octet_length(text_col) / 4, F.lit(0.0)).cast("double"))
-    docs = with_once(with_letter_counts(docs, text_col), "_scores", scores)
+    docs = with_once(with_letter_counts(docs, text_col, letters), "_scores", scores)
     docs = with_once(docs, "_top", F.array_max("_scores"))
     docs = with_once(docs, "_odds", F.transform("_scores", lambda s: F.exp(s - F.col("_top"))))
     docs = with_once(docs, "_sum", F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b))
     docs = with_once(docs, "membership", F.transform("_odds", lambda o: o / F.col("_sum")))
-    return docs.drop("_letters", "_scores", "_top", "_odds", "_sum")
+    return docs.drop("_letters", "_counted", "_scores", "_top", "_odds", "_sum")
 
 
 def _rate(steps: list[list[float]]) -> Column:
@@ -116,8 +147,8 @@ def mix_documents(
 
     ``labelled`` has a ``domain`` and the counts of ``with_letter_counts``.
     """
-    model = learn_domains(labelled)
-    members = settled(with_memberships(docs.select(F.col(id_col), F.col(text_col)), model, text_col).drop(text_col))
+    letters, model = learn_domains(labelled)
+    members = settled(with_memberships(docs.select(F.col(id_col), F.col(text_col)), letters, model, text_col).drop(text_col))
     names = list(model)
     rate = fit_rates(members, [weights.get(d, 0.0) for d in names] if weights else None)
     top = F.array_position("membership", F.array_max("membership")).cast("int")
@@ -132,8 +163,8 @@ def repeated_by_rate(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id
 
     The rate's fraction is settled by a hash of the text, so a rerun repeats the same rows.
     """
-    model = learn_domains(labelled)
-    members = with_memberships(docs, model, text_col)
+    letters, model = learn_domains(labelled)
+    members = with_memberships(docs, letters, model, text_col)
     rate = fit_rates(settled(members.select("n_tokens", "membership")))
     chance = F.pmod(F.xxhash64(text_col, id_col), F.lit(1_000_003)) / 1_000_003
     times = F.greatest(F.lit(1), F.floor(rate + chance)).cast("int")
