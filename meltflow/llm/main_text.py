@@ -1,8 +1,9 @@
 """Main text of web pages by a tree-structured graphical model.
 
 Every block element of a page is a node in one of three states: frame around the
-text, main text, or clutter.  A node's tag, class and id words and the state of its
-parent make the states likelier or less likely.  Messages passed from the leaves to
+text, main text, or clutter.  A node's tag, class and id words, the length of its own
+text, the share of links in it and the state of its parent make the states likelier or
+less likely.  Messages passed from the leaves to
 the root and back give each node's marginals, and the text of nodes that are most
 likely main text is kept.  The potentials are counted on labelled pages.
 
@@ -36,7 +37,10 @@ VOID = set("area base br col embed hr img input link meta param source track".sp
 #: Elements that end an open element of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-#: Pages made up for training.  In ``state=`` stands each block's state: f, m or c; blocks without it take their parent's.
+#: Own text of a block from which it counts as long.
+LONG_TEXT = 80
+_LONG, _SHORT = "words of a text " * 10, "a few words"
+#: Pages made up for training; texts of one letter say nothing about length.  In ``state=`` stands each block's state: f, m or c; blocks without it take their parent's.
 LABELLED_PAGES = [
     "<html state=f><head state=c><title>a</title><style>a</style></head><body><nav state=c><ul><li>a</li><li>a</li><li>a</li></ul></nav>"
     "<div class=ad state=c>a</div><article state=m><h1>a</h1><p>a</p><p>a</p><p>a</p><ul><li>a</li></ul></article><footer state=c>a</footer></body></html>",
@@ -53,6 +57,11 @@ LABELLED_PAGES = [
     "<form class='newsletter subscribe' state=c><p>a</p><input></form><footer state=c><div>a</div><nav><ul><li>a</li></ul></nav></footer></body></html>",
     "<html state=f><head state=c><title>a</title></head><body><div class='advert promo sponsored' state=c><p>a</p></div><article class='article story' state=m><header><h1>a</h1></header><div class='body text'><p>a</p><p>a</p><p>a</p>"
     "<dl><dt>a</dt><dd>a</dd></dl></div><footer state=c>a</footer><div class=comments state=c><p>a</p></div></article></body></html>",
+    f"<html state=f><head state=c><title>a</title></head><body><h1 state=m>{_SHORT}</h1>" + f"<p state=m>{_LONG}</p>" * 4 + f"<p state=c><a>{_SHORT}</a></p></body></html>",
+    f"<html state=f><head state=c><title>a</title></head><body><div state=c><a>{_SHORT}</a> <a>{_SHORT}</a></div><div><h2 state=m>{_SHORT}</h2>"
+    + f"<div state=m>{_LONG}</div>" * 4 + f"</div><div state=c><ul><li><a>{_SHORT}</a></li><li><a>{_SHORT}</a></li></ul></div><div state=c>{_SHORT}</div></body></html>",
+    f"<html state=f><head state=c><title>a</title></head><body><ul state=c><li><a>{_SHORT}</a></li><li><a>{_SHORT}</a></li></ul><div state=m><h1>{_SHORT}</h1><p>{_LONG}</p><p>{_SHORT}</p><p>{_LONG}</p></div>"
+    f"<div class=comments state=c><p>{_LONG}</p><p>{_SHORT}</p></div><div class='cookie notice' state=c><p>{_LONG}</p></div><footer state=c><p>{_LONG}</p></footer></body></html>",
 ]
 
 
@@ -69,9 +78,14 @@ def read_page(page: str) -> Page:
     """Blocks and texts of a page; a space stands where a block or line ends."""
     parents, features, nodes, texts = [-1], [("tag:",)], [], []
     stack, names, at, n = [0], [""], 0, len(page)
+    sizes, linked, link_depth = Counter(), Counter(), 0
 
     def say(text: str) -> None:
         if text:
+            size = len(text.strip())
+            sizes[stack[-1]] += size
+            if link_depth and len(stack) >= link_depth:
+                linked[stack[-1]] += size
             nodes.append(stack[-1])
             texts.append(text)
 
@@ -83,6 +97,8 @@ def read_page(page: str) -> Page:
         say(html.unescape(page[at : token.start()]))
         at = token.end()
         name = token[2].lower() if token[2] else ""
+        if name == "a":
+            link_depth = 0 if token[1] else len(stack)
         if not name or name in INLINE:
             continue
         say(" ")
@@ -106,6 +122,10 @@ def read_page(page: str) -> Page:
         features.append((f"tag:{name}", *dict.fromkeys(re.findall(r"[a-z]+", marks))))
         stack.append(len(parents) - 1)
         names.append(name)
+    for node, size in sizes.items():
+        if size > 1:
+            kind = "links" if 2 * linked[node] > size else "long" if size >= LONG_TEXT else "short"
+            features[node] += (f"text:{kind}",)
     return Page(parents, features, nodes, texts)
 
 
