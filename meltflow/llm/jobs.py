@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meltflow.llm import toxicity
 from meltflow.llm.boosted_trees import train_on, with_scores
 from meltflow.llm.byte_pairs import decode_ids, encode_texts, encoder_from
 from meltflow.llm.main_text import learn_potentials, main_texts
@@ -85,6 +86,16 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned without those whose id has a checksum divisible by 5."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train_on(docs, table(spark, root, "labels").where(~held_out))
+    return toxicity.with_scores(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents whose five-word runs agree to 85 percent."""
     return near_duplicates(table(spark, root, "documents"), percent=85)
