@@ -19,7 +19,10 @@ from meltflow.operators import clean as C
 from meltflow.operators import features as Fe
 from meltflow.operators import integrity
 from meltflow.operators import profile as P
+from meltflow.operators.bands import mean_bands
 from meltflow.operators.fill import forward_fill
+from meltflow.operators.regression import with_expected
+from meltflow.plans import capability, log_split
 from meltflow.plans import reports as R
 from meltflow.plans.cleaning import materialize, preprocess_heats
 from meltflow.sources.catalog import export_table, publish_tables, read_export, shared_dir, warehouse_dir, write_table
@@ -454,6 +457,35 @@ def clean_heat_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.table("clean_heat_log")
 
 
+def split_heat_log(spark: SparkSession, root: str) -> DataFrame:
+    """Heats of the wide log, written with their charge, energy and cycle times to tables of the database ``furnace_log``."""
+    return log_split.split_heat_log(_log(spark, root), _grade_list(spark, root))
+
+
+#: What is known of a heat before its output is weighed.
+PRODUCTION_INPUTS = (
+    "total_charge", "scrap_qty_mt", "tot_dri_qty", "hot_metal", "remet", "shrad", "tot_lime_qty",
+    "tt_time", "melt_time", "ta_time", "energy", "kwh_per_min",
+)
+
+
+def expected_production(spark: SparkSession, root: str) -> DataFrame:
+    """What each line of the wide log should have produced, from models that saw neither it nor its copies."""
+    log = _log(spark, root).where("production_mt > 0")
+    found = with_expected(log, "production_mt", PRODUCTION_INPUTS, [c for c in log.columns if c != "srno"], "expected_mt")
+    return found.select("srno", "production_mt", "expected_mt", (F.col("expected_mt") - F.col("production_mt")).alias("shortfall_mt"))
+
+
+def grade_capability(spark: SparkSession, root: str) -> DataFrame:
+    """Cp and Cpk of the lab chemistry of each grade."""
+    return capability.grade_capability(load_model(spark, root), load_table(spark, table_path(root, "grade_chemistry")))
+
+
+def furnace_time_per_ton(spark: SparkSession, root: str) -> DataFrame:
+    """Grades that need more furnace time per tonne than all together."""
+    return capability.furnace_time_per_ton(load_model(spark, root))
+
+
 # -- chart data ---------------------------------------------------------------
 
 
@@ -560,6 +592,11 @@ def production_trend(spark: SparkSession, root: str) -> DataFrame:
     return V.production_trend(_heats(spark, root))
 
 
+def production_trend_band(spark: SparkSession, root: str) -> DataFrame:
+    """Mean production per tapping time with the 95% bootstrap band around it."""
+    return mean_bands(_heats(spark, root), "heat_ts", "production_mt").withColumnRenamed("mean", "avg_production_mt")
+
+
 def scatter_points(spark: SparkSession, root: str) -> DataFrame:
     """Production against liquid metal weight and poured-back metal."""
     return V.scatter_points(_heats(spark, root))
