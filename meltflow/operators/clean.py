@@ -8,6 +8,7 @@ pass and bring back only those scalars.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,25 +134,36 @@ def winsorize_flagged(
     return winsorize(df, flagged, limit) if flagged else df
 
 
-def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, value, code)``: 0-based place among sorted distinct values."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
-    distinct = df.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
-    by_col = Window.partitionBy("column_name")
-    return distinct.select(
-        "column_name",
-        "value",
-        (F.row_number().over(by_col.orderBy("value")) - 1).cast("int").alias("code"),
-    )
+def winsorize_twice(
+    df: DataFrame, cols: Sequence[str] | None = None, first: float = 0.05, z: float = 3.0, second: float = 0.10
+) -> DataFrame:
+    """``winsorize`` at ``first``, then ``winsorize_flagged`` at ``second``, with one selection of ranks.
+
+    Capping at ``first`` moves no value past the ranks of the wider ``second``, so both
+    pairs of caps can be read off the raw values.
+    """
+    cols = list(cols) if cols is not None else measurement_columns(df)
+    if not cols:
+        return df
+    ends = [lower_cap(first), upper_cap(first), replace(lower_cap(second), tag="lo2"), replace(upper_cap(second), tag="hi2")]
+    found = {(r["column_name"], r["tag"]): r["value"] for r in exact_ranks(unpivot_columns(df, cols), ["column_name"], "v", ends)}
+    caps = {c: (found[c, "lo"], found[c, "hi"]) for c in cols if (c, "lo") in found}
+    flagged = outlier_columns(apply_caps(df, caps), cols, z)
+    return apply_caps(df, caps | {c: (found[c, "lo2"], found[c, "hi2"]) for c in flagged})
+
+
+def label_codes(df: DataFrame, col: str) -> DataFrame:
+    """``(value, code)``: 0-based place among the sorted distinct values, NULL last."""
+    labels = df.select(F.col(f"`{col}`").cast("string").alias("value")).distinct()
+    place = F.row_number().over(Window.partitionBy().orderBy(F.asc_nulls_last("value")))
+    return labels.select("value", (place - 1).cast("int").alias("code"))
 
 
 def label_encode(df: DataFrame, cols: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """Replace each column by the code of its value in code-point order; NULL gets the count."""
-    codes = label_codes(df, cols)
-    sizes = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in cols:
-        table = codes.where(F.col("column_name") == c).select(F.col("value").alias("__value"), F.col("code").alias("__code"))
-        out = out.join(table, F.col(f"`{c}`").cast("string") == F.col("__value"), "left")
-        out = out.withColumn(c, F.coalesce("__code", F.lit(sizes.get(c, 0))).cast("int")).drop("__value", "__code")
+        codes = label_codes(df, c).toDF("__value", "__code")
+        out = out.join(codes, F.col(f"`{c}`").cast("string").eqNullSafe(F.col("__value")), "left")
+        out = out.withColumn(c, F.col("__code")).drop("__value", "__code")
     return out

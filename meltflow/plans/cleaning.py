@@ -9,8 +9,9 @@ ratios see capped inputs):
 4. carry lab-report and previous-tap times down in line order; fill missing production with the mean
 5. derive down time, arcing time, oxygen, furnace power, lime and pig-iron balances
 6. cap every measurement at its 5% rank positions, then again at 10% where 3-sigma outliers remain
-7. encode ``shift_incharge`` and ``section_ic``; drop the never-filled refractory and flux columns
+7. drop the never-filled refractory and flux columns
 8. charge fractions, metal yield, time ratios, scaled liquid metal weight, Yeo-Johnson transforms
+9. encode ``shift_incharge`` and ``section_ic``
 
 Identifiers (``heat_no``, ``section`` codes, ``srno``) are never capped.  The
 line number ``srno`` is kept as the key of the cleaned table.
@@ -73,14 +74,12 @@ def preprocess_heats(
     df = materialize(df, held)
 
     cap = clean.measurement_columns(df, exclude=exclude)
-    df = materialize(clean.winsorize(df, cap, 0.05), held)
-    df = materialize(clean.winsorize_flagged(df, cap, 3.0, 0.10), held)
-
-    df = clean.label_encode(df, ["shift_incharge", "section_ic"])
+    df = clean.winsorize_twice(df, cap, 0.05, 3.0, 0.10)
     df = clean.drop_columns(df, [c for c in clean.UNUSED_COLUMNS if c in df.columns])
     df = features.charge_fractions(df)
     df = features.metal_yield(df)
     df = features.time_ratios(df)
     df = features.standard_scale(df, "lm_wt")
     df, lambdas = features.yeo_johnson(df, ["production_mt", "energy"])
+    df = clean.label_encode(df, ["shift_incharge", "section_ic"])
     return df.withColumns({f"lambda_{c}": F.lit(lam) for c, lam in lambdas.items()})

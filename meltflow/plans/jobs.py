@@ -24,7 +24,7 @@ from meltflow.operators.fill import forward_fill
 from meltflow.operators.regression import with_expected
 from meltflow.plans import capability, log_split
 from meltflow.plans import reports as R
-from meltflow.plans.cleaning import materialize, preprocess_heats
+from meltflow.plans.cleaning import preprocess_heats
 from meltflow.sources.catalog import export_table, publish_tables, read_export, shared_dir, warehouse_dir, write_table
 from meltflow.sources.model import MODEL_TABLES, SCHEMAS, HeatModel, load_heat_log, load_model, table_path
 from meltflow.sources.readers import load_table
@@ -374,8 +374,7 @@ def winsorize_flagged(spark: SparkSession, root: str) -> DataFrame:
     """Second capping pass at 10% on columns with remaining outliers."""
     log = _log(spark, root)
     cols = C.measurement_columns(log)
-    first = materialize(C.winsorize(log.select("srno", *cols), cols, 0.05))
-    return C.winsorize_flagged(first, cols, 3.0, 0.10)
+    return C.winsorize_twice(log.select("srno", *cols), cols, 0.05, 3.0, 0.10)
 
 
 def label_encode(spark: SparkSession, root: str) -> DataFrame:
