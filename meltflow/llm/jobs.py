@@ -9,7 +9,7 @@ from meltflow.llm import toxicity
 from meltflow.llm.boosted_trees import train_on, with_scores
 from meltflow.llm.byte_pairs import decode_ids, encode_texts, encoder_from
 from meltflow.llm.main_text import learn_potentials, main_texts
-from meltflow.llm.mixing import EXCERPT, mix_documents, telling_letters, with_letter_counts
+from meltflow.llm.mixing import LETTER_SAMPLE, mix_documents, telling_letters, with_letter_counts
 from meltflow.llm.near_documents import near_duplicates
 from meltflow.llm.near_vectors import near_vectors
 from meltflow.llm.quality_rules import apply_quality_rules
@@ -36,7 +36,8 @@ def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     covered = labels.select("doc_id").distinct()
     texts = docs.select("doc_id", "text", F.col("lang").alias("domain"))
-    letters = telling_letters(texts.withColumn("text", F.substring("text", 1, EXCERPT)).join(covered, "doc_id"))
+    sample = covered.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LETTER_SAMPLE)
+    letters = telling_letters(texts.join(F.broadcast(sample), "doc_id"))
     return with_letter_counts(texts, "text", letters).drop("text").join(covered, "doc_id")
 
 

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FRAME, MAIN, CLUTTER = range(3)
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, tag or declaration; one that never ends reaches to the end of the page.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
 PLAIN_SPACE = re.compile(r"[ \t\n\r\f\v]+")
 #: Elements whose content is no markup.
@@ -37,6 +38,8 @@ VOID = set("area base br col embed hr img input link meta param source track".sp
 #: Elements that end an open element of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+#: Blocks nested deeper belong to the last block at this depth, as in browsers.
+MAX_DEPTH = 512
 #: Own text of a block from which it counts as long.
 LONG_TEXT = 80
 _LONG, _SHORT = "words of a text " * 10, "a few words"
@@ -79,6 +82,14 @@ def read_page(page: str) -> Page:
     parents, features, nodes, texts = [-1], [("tag:",)], [], []
     stack, names, at, n = [0], [""], 0, len(page)
     sizes, linked, link_depth = Counter(), Counter(), 0
+    opened = Counter(names)
+
+    def leave() -> str:
+        """Close the innermost block."""
+        stack.pop()
+        name = names.pop()
+        opened[name] -= 1
+        return name
 
     def say(text: str) -> None:
         if text:
@@ -103,25 +114,26 @@ def read_page(page: str) -> Page:
             continue
         say(" ")
         if token[1]:
-            if name in names:
-                keep = len(names) - 1 - names[::-1].index(name)
-                del stack[keep:], names[keep:]
-                if not stack:
-                    stack, names = [0], [""]
+            while opened[name] and leave() != name:
+                pass
             continue
         if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{re.escape(name)}[^>]*+(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else n
             continue
         if name in VOID:
             continue
         if names[-1] == "p" or names[-1] in CLOSES.get(name, ()):
-            stack.pop(), names.pop()
+            leave()
+        names.append(name)
+        opened[name] += 1
+        if len(stack) > MAX_DEPTH:
+            stack.append(stack[-1])
+            continue
         marks = " ".join(NAMED.findall(token[3])).lower() if token[3] else ""
         parents.append(stack[-1])
         features.append((f"tag:{name}", *dict.fromkeys(re.findall(r"[a-z]+", marks))))
         stack.append(len(parents) - 1)
-        names.append(name)
     for node, size in sizes.items():
         if size > 1:
             kind = "links" if 2 * linked[node] > size else "long" if size >= LONG_TEXT else "short"

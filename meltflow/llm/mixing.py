@@ -9,7 +9,8 @@ only needs one sum per domain from each pass, so documents never leave their tas
 
 Defined cases: a text without counted letters gets the domains' shares in the
 labelled table; null texts have no tokens and keep the rate 1; a table without tokens
-keeps all rates at 1; an empty labelled table is an error.
+keeps all rates at 1; without labelled documents there are no domains, and every rate
+is 1; where no rates meet the target weights, those that came closest count.
 """
 
 from __future__ import annotations
@@ -25,14 +26,16 @@ from meltflow.llm.frames import settled, with_once
 #: Letters to count in all, shared out among the domains, and the least number for each.
 ALL_LETTERS = 20
 DOMAIN_LETTERS = 3
-#: Start of each labelled text from which the letters to count are chosen; the counts are of whole texts.
-EXCERPT = 300
+#: Labelled documents, by a hash of their id, from whose whole texts the letters to count are chosen.
+LETTER_SAMPLE = 2000
 MAX_ROUNDS = 100
+#: Rounds without a better result after which a target counts as out of reach.
+PATIENCE = 10
 
 
 def telling_letters(labelled: DataFrame, text_col: str = "text", domain_col: str = "domain") -> list[str]:
     """The letters of any script that tell the domains of a labelled table apart best."""
-    letters = F.explode(F.split(F.lower(F.substring(text_col, 1, EXCERPT)), "")).alias("letter")
+    letters = F.explode(F.split(F.lower(text_col), "")).alias("letter")
     found = labelled.where(F.col(domain_col).isNotNull()).select(F.col(domain_col).cast("string").alias("domain"), letters)
     rows = found.groupBy("domain", "letter").agg(F.count(F.lit(1)).alias("n")).where(F.col("letter").rlike(r"^\p{L}$")).collect()
     totals: Counter = Counter()
@@ -72,8 +75,6 @@ def learn_domains(labelled: DataFrame, domain_col: str = "domain") -> tuple[list
     letters = first[0] if first else []
     sums = [F.sum(F.get("_letters", i)).alias(f"l{i}") for i in range(len(letters))]
     rows = counts.groupBy("domain").agg(F.count(F.lit(1)).alias("n"), *sums).orderBy("domain").collect()
-    if not rows:
-        raise ValueError("the labelled table has no row with a domain")
     total = sum(r.n for r in rows)
     model = {}
     for r in rows:
@@ -115,7 +116,7 @@ def fit_rates(members: DataFrame, weights: list[float] | None = None, evenness:
     ``weights`` are the target shares of the domains' tokens.  Without them, present
     shares are raised to the power ``evenness`` and scaled, which favours small
     domains.  The total is set so that the most plentiful domain keeps its tokens.
-    Raises an error where no rates come within ``tolerance`` of the target shares.
+    Steps end where all shares are within ``tolerance`` of their targets, or come no closer.
     """
     n = len(members.select("membership").head(1)[0].membership) if not members.isEmpty() else 0
 
@@ -131,13 +132,16 @@ def fit_rates(members: DataFrame, weights: list[float] | None = None, evenness:
     tokens = max(h / w for h, w in zip(held, weights) if w)
     target = [w * tokens for w in weights]
     steps: list[list[float]] = []
-    now = held
+    now, best, n_best = held, math.inf, 0
     for _ in range(MAX_ROUNDS):
-        if max(abs(t - x) for t, x in zip(target, now)) <= tolerance * tokens:
-            return _rate(steps)
+        miss = max(abs(t - x) for t, x in zip(target, now))
+        if miss < best * (1 - tolerance):
+            best, n_best = miss, len(steps)
+        if miss <= tolerance * tokens or len(steps) - n_best >= PATIENCE:
+            break
         steps.append([(t - x) / h if h else 0.0 for t, x, h in zip(target, now, held)])
         now = totals(_rate(steps))
-    raise RuntimeError(f"rates miss the target after {MAX_ROUNDS} rounds: {now} tokens instead of {target}")
+    return _rate(steps[:n_best])
 
 
 def mix_documents(
@@ -148,6 +152,10 @@ def mix_documents(
     ``labelled`` has a ``domain`` and the counts of ``with_letter_counts``.
     """
     letters, model = learn_domains(labelled)
+    if not model:
+        tokens = F.ceil(F.coalesce(F.octet_length(text_col) / 4, F.lit(0.0))).cast("long")
+        no_domain = F.lit(None).cast("string").alias("domain"), F.array().cast("array<double>").alias("membership")
+        return docs.select(id_col, tokens.alias("n_tokens"), *no_domain, F.lit(1.0).alias("rate"))
     members = settled(with_memberships(docs.select(F.col(id_col), F.col(text_col)), letters, model, text_col).drop(text_col))
     names = list(model)
     rate = fit_rates(members, [weights.get(d, 0.0) for d in names] if weights else None)
@@ -164,6 +172,8 @@ def repeated_by_rate(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id
     The rate's fraction is settled by a hash of the text, so a rerun repeats the same rows.
     """
     letters, model = learn_domains(labelled)
+    if not model:
+        return docs
     members = with_memberships(docs, letters, model, text_col)
     rate = fit_rates(settled(members.select("n_tokens", "membership")))
     chance = F.pmod(F.xxhash64(text_col, id_col), F.lit(1_000_003)) / 1_000_003
