@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from meltflow.functions.exprs import round_half_even
 from meltflow.operators.ranks import exact_ranks, interpolate, interpolation_ranks
+from meltflow.operators.sampling import sample_rows
 
 PROD = "production_mt"
 OTHERS = "OTHERS"
@@ -212,28 +213,37 @@ def histogram(df: DataFrame, cols: Sequence[str] = (PROD, "pour_back_metal"), bi
     )
 
 
+#: Bandwidths from a value beyond which exp(-u^2 / 2) is 0 as a double.
+KERNEL_REACH = 38.7
+
+
 def _kde(values: DataFrame, keys: list[str], col: str, params: DataFrame, grid: int) -> DataFrame:
     """Gaussian density on ``grid`` points per group.
 
     ``params`` has the group keys and ``start``, ``step``, ``h``, ``n`` per
-    group.  Equal values are counted first, so the cost is distinct values
-    times grid points, not rows times grid points.
+    group.  Equal values are counted first, and each meets only the grid points
+    where its kernel is above 0 in double precision.  The bandwidth shrinks as a
+    group grows, and with it the number of these points.
     """
     distinct = values.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("c"))
     g = F.col("start") + F.col("grid_index") * F.col("step")
     u = (g - F.col(col)) / F.col("h")
-    return (
+    at, reach = (F.col(col) - F.col("start")) / F.col("step"), KERNEL_REACH * F.col("h") / F.col("step")
+    first = F.greatest(F.ceil(at - reach), F.lit(0)).cast("int")
+    last = F.least(F.floor(at + reach), F.lit(grid - 1)).cast("int")
+    sums = (
         distinct.join(F.broadcast(params), keys)
-        .select(*keys, "c", col, "start", "step", "h", "n", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"))
-        .withColumn("k", F.col("c") * F.exp(-(u * u) / 2))
+        .where(first <= last)
+        .select(*keys, "c", col, "start", "step", "h", F.explode(F.sequence(first, last)).alias("grid_index"))
         .groupBy(*keys, "grid_index")
-        .agg(F.sum("k").alias("s"), F.first("start").alias("start"), F.first("step").alias("step"), F.first("h").alias("h"), F.first("n").alias("n"))
-        .select(
-            *keys,
-            F.col("grid_index").cast("int").alias("grid_index"),
-            (F.col("start") + F.col("grid_index") * F.col("step")).alias("x"),
-            (F.col("s") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
-        )
+        .agg(F.sum(F.col("c") * F.exp(-(u * u) / 2)).alias("s"))
+    )
+    points = params.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
+    return points.join(sums, [*keys, "grid_index"], "left").select(
+        *keys,
+        "grid_index",
+        g.alias("x"),
+        (F.coalesce("s", F.lit(0.0)) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
     )
 
 
@@ -435,6 +445,15 @@ def crosstab_long(
     return grid.join(counts, [row, col], "left").select(row, col, F.coalesce(count_name, F.lit(0)).cast("long").alias(count_name))
 
 
+def crosstab_wide(df: DataFrame, row: str, col: str, col_values: Sequence) -> DataFrame:
+    """The frequency matrix with one column per value in ``col_values``, for display.
+
+    The values are fixed beforehand, so Spark needs no pass to find them and the width is known.
+    """
+    counts = df.where(F.col(row).isNotNull()).groupBy(row).pivot(col, list(col_values)).agg(F.count(F.lit(1)))
+    return counts.fillna(0, subset=counts.columns[1:])
+
+
 def top_crosstab(heats: DataFrame, grades: DataFrame, row: str = "grade", col: str = "section", k_rows: int = 15, k_cols: int = 10) -> DataFrame:
     """Counts for the most frequent row values by the most frequent column values, zeros included."""
     with_col = with_section(heats, grades)
@@ -448,14 +467,20 @@ def top_crosstab(heats: DataFrame, grades: DataFrame, row: str = "grade", col: s
 # --------------------------------------------------------------------------
 
 
-def scatter_points(df: DataFrame, xs: Sequence[str] = ("lm_wt", "pour_back_metal"), y: str = PROD, id_col: str = "heat_id") -> DataFrame:
-    """``(id, x_column, x, y)`` for every row and x column with both values present."""
+def scatter_points(
+    df: DataFrame, xs: Sequence[str] = ("lm_wt", "pour_back_metal"), y: str = PROD, id_col: str = "heat_id", max_rows: int | None = None
+) -> DataFrame:
+    """``(id, x_column, x, y)`` for every row and x column with both values present.
+
+    With ``max_rows``, each x column keeps a fixed sample of that many points.
+    """
     pts = F.array(*[F.struct(F.lit(x).alias("x_column"), F.col(x).cast("double").alias("x")) for x in xs])
-    return (
+    found = (
         df.select(id_col, F.col(y).cast("double").alias("y"), F.inline(pts))
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
         .select(id_col, "x_column", "x", "y")
     )
+    return found if max_rows is None else sample_rows(found, max_rows, ["x_column"])
 
 
 PAIR_COLUMNS = ("lm_wt", PROD, "pour_back_metal", "sen_open")
@@ -477,10 +502,14 @@ def positive_points(df: DataFrame, id_col: str = "heat_id") -> DataFrame:
     return df.where((F.col("lm_wt") > 0) & (F.col(PROD) > 0)).select(id_col, "lm_wt", PROD, "pour_back_metal")
 
 
-def facet_points(df: DataFrame, id_col: str = "heat_id", facet: str = "hot_cold", hue: str = "grade") -> DataFrame:
+def facet_points(
+    df: DataFrame, id_col: str = "heat_id", facet: str = "hot_cold", hue: str = "grade", max_rows: int | None = None
+) -> DataFrame:
+    """Points of each panel ``facet``, coloured by ``hue``; with ``max_rows``, a fixed sample of that many per panel."""
     cols = [id_col, facet, hue, "lm_wt", PROD]
     present = functools.reduce(operator.and_, [F.col(c).isNotNull() for c in cols[1:]])
-    return df.where(present).select(*cols)
+    found = df.where(present).select(*cols)
+    return found if max_rows is None else sample_rows(found, max_rows, [facet])
 
 
 def production_trend(df: DataFrame, ts: str = "heat_ts", col: str = PROD) -> DataFrame:

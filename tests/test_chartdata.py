@@ -116,3 +116,33 @@ def test_crosstab_zero_filled_and_sums(spark):
     df = spark.createDataFrame([("A", 1), ("A", 2), ("B", 1), (None, 2), ("B", None)], "grade string, section int")
     out = {(r.grade, r.section): r.heat_count for r in V.crosstab_long(df, "grade", "section").collect()}
     assert out == {("A", 1): 1, ("A", 2): 1, ("B", 1): 1, ("B", 2): 0}
+
+
+def test_density_reaches_over_gaps(spark):
+    xs = np.array([10.0 + 0.001 * i for i in range(3000)] + [900.0])
+    df = spark.createDataFrame([(i, float(x)) for i, x in enumerate(xs)], "heat_id long, production_mt double")
+    out = sorted(V.density_curve(df, "production_mt", grid=200).collect(), key=lambda r: r.grid_index)
+    h = xs.std(ddof=1) * len(xs) ** (-0.2)
+    assert [r.grid_index for r in out] == list(range(200))
+    for r in out:
+        want = np.exp(-(((r.x - xs) / h) ** 2) / 2).sum() / (len(xs) * h * math.sqrt(2 * math.pi))
+        assert math.isclose(r.density, want, rel_tol=1e-9, abs_tol=1e-300)
+
+
+def test_samples_do_not_depend_on_partitions(spark):
+    df, rows = _heats(spark, 3000)
+    whole = V.facet_points(df).collect()
+    few = V.facet_points(df, max_rows=40)
+    again = V.facet_points(df.repartition(7), max_rows=40)
+    assert sorted(few.collect()) == sorted(again.collect())
+    assert set(few.collect()) <= set(whole)
+    assert {r[0]: r[1] for r in few.groupBy("hot_cold").count().collect()} == {0: 40, 1: 40}
+    assert sorted(V.facet_points(df, max_rows=10**6).collect()) == sorted(whole)
+    assert {r[0]: r[1] for r in V.scatter_points(df, ["lm_wt", "hot_cold"], max_rows=25).groupBy("x_column").count().collect()} == {"lm_wt": 25, "hot_cold": 25}
+
+
+def test_wide_crosstab_has_the_cells_of_the_long_one(spark):
+    df, _ = _heats(spark)
+    wide = V.crosstab_wide(df, "grade", "section_ic", [1, 2, 3, 9])
+    cells = {(r.grade, c): r[str(c)] for r in wide.collect() for c in (1, 2, 3, 9)}
+    assert cells == {(r.grade, r.section_ic): r.heat_count for r in V.crosstab_long(df, "grade", "section_ic", col_values=[1, 2, 3, 9]).collect()}
