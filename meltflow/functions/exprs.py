@@ -34,11 +34,6 @@ def round_half_even(c: str | Column, places: int) -> Column:
     return F.bround(scaled, 0) / F.lit(scale)
 
 
-def round_half_up_decimal(c: str | Column, places: int) -> Column:
-    """Round an exact decimal half-up (Spark's ``round`` on decimals)."""
-    return F.round(col(c), places)
-
-
 def safe_div(a: str | Column, b: str | Column) -> Column:
     """``a / b``; NULL when ``b`` is 0 or NULL, never an error or infinity."""
     return F.try_divide(col(a), col(b))

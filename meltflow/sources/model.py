@@ -1,8 +1,8 @@
 """The seven-table production model and the wide heat log.
 
-Tables are stored one per Parquet file (or folder) named ``<table>.parquet``
-under a root directory.  ``HeatModel`` bundles the seven DataFrames so that
-report functions can take one argument.
+Tables are stored one per file or folder named ``<table>.parquet`` under a root
+directory, or as delimited text named ``<table>.csv``.  ``HeatModel`` bundles the
+seven DataFrames so that report functions can take one argument.
 """
 
 from __future__ import annotations
@@ -90,9 +90,14 @@ SCHEMAS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` under ``root``."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{root.rstrip('/')}/{name}.{fmt}"
+
+
+def _declared(name: str, fmt: str) -> T.StructType | None:
+    """Parquet files bring their own schema; other formats are read with the declared one."""
+    return None if fmt == "parquet" else SCHEMAS[name]
 
 
 @dataclass(frozen=True)
@@ -119,7 +124,7 @@ def load_model(spark: SparkSession, root: str, fmt: str = "parquet") -> HeatMode
     from meltflow.sources.readers import load_table
 
     return HeatModel(
-        **{n: load_table(spark, table_path(root, n), fmt) for n in MODEL_TABLES}
+        **{n: load_table(spark, table_path(root, n, fmt), fmt, _declared(n, fmt)) for n in MODEL_TABLES}
     )
 
 
@@ -127,4 +132,4 @@ def load_heat_log(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
     """Read the raw wide heat log stored under ``root``."""
     from meltflow.sources.readers import load_table
 
-    return load_table(spark, table_path(root, "heat_log"), fmt)
+    return load_table(spark, table_path(root, "heat_log", fmt), fmt, _declared("heat_log", fmt))

@@ -9,9 +9,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meltflow.sources.sheets import read_sheet
+
 
 def snake_case(name: str) -> str:
     """``'Production (MT)'`` -> ``'production_mt'``; ``'HEATNO'`` -> ``'heatno'``."""
@@ -25,36 +26,16 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(mapping) if mapping else df
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Replace floating NaN by NULL in every floating column."""
-    exprs = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            exprs.append(F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name))
-        else:
-            exprs.append(F.col(f.name))
-    return df.select(*exprs)
-
-
-def load_table(
-    spark: SparkSession,
-    path: str,
-    fmt: str = "parquet",
-    schema: T.StructType | None = None,
-    nan_as_null: bool = False,
-) -> DataFrame:
-    """Read one table with a header row.
-
-    Parquet keeps its stored schema.  Delimited text is read with a header,
-    multi-line cells allowed (one sheet header holds a newline), and with the
-    given schema or, failing that, inferred types.  Headers are normalised to
-    snake_case.
+def load_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """Read one table.
+
+    Parquet keeps its stored schema.  Delimited text (``csv``) needs a schema and may
+    have the shop's headings in any order; see :mod:`meltflow.sources.sheets`.  Other
+    headers are normalised to snake_case.
     """
-    reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    elif schema is not None:
-        reader = reader.schema(schema)
-    df = normalize_headers(reader.load(path))
-    return nan_to_null(df) if nan_as_null else df
+        if schema is None:
+            raise ValueError(f"{path}: delimited text needs a schema")
+        return read_sheet(spark, path, schema)
+    reader = spark.read.format(fmt)
+    return normalize_headers((reader.schema(schema) if schema is not None else reader).load(path))

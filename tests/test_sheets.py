@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meltflow.plans import reports
 from meltflow.sources.catalog import write_table
-from meltflow.sources.model import SCHEMAS, table_path
+from meltflow.sources.model import SCHEMAS, load_model, table_path
 from meltflow.sources.sheets import SHEETS, column_report, heading, import_sheets, read_sheet, write_sheet
 from tests.helpers import same_rows
 
@@ -64,6 +65,9 @@ def test_published_tables_equal_their_source(spark, data_dir, tmp_path):
         source, table = spark.read.parquet(table_path(root, name)), spark.table(f"sheets_test.{name}")
         assert source.dtypes == table.dtypes
         assert source.exceptAll(table).isEmpty() and table.exceptAll(source).isEmpty()
+    assert same_rows(
+        reports.production_by_grade(load_model(spark, str(tmp_path), "csv")).collect(), reports.production_by_grade(load_model(spark, root)).collect()
+    )[0]
     heats = spark.read.parquet(table_path(root, "heat_master"))
     for column in heats.columns:
         row = report["heat_master", column]
