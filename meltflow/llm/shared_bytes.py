@@ -14,7 +14,6 @@ id are no source for each other.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meltflow.llm.frames import sorted_groups
-from meltflow.llm.suspects import SLICE_BYTES, covered, keyed_texts, suspect_texts
+from meltflow.llm.suspects import Blocks, covered, distinct_texts, removed_runs, suspect_runs
 from meltflow.llm.tokens import BYTE_CODES, SpanHashes, Texts, text_slices
 
 GRAM_BYTES = 16
@@ -142,41 +141,44 @@ def remove_shared_bytes(
     Returns ``(id_col, n_bytes, n_removed, n_spans, kept)`` per row.  ``kept`` holds the
     bytes left, or what ``kept_as`` makes of them, such as a digest.
     """
-    texts = keyed_texts(docs, id_col, text_col)
-    suspects = suspect_texts(texts, byte_units, length, GRAM_BYTES, within=False)
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Text of each run, dealt by its mark; a run that a smaller id of the slice has too is settled here."""
-        for batch in batches:
-            ids, copies = batch.column("id").to_numpy(), batch.column("copy").to_numpy()
-            runs = batch.column("runs")
-            bounds, values = runs.offsets.to_numpy(), runs.flatten()
-            start, windows = (values.field(k).to_numpy().astype(np.int64) for k in (0, 1))
-            bounds = bounds - bounds[0]
-            for part in text_slices(batch.column("text"), SLICE_BYTES):
-                a, b = bounds[part.first], bounds[part.last]
-                text = np.repeat(np.arange(part.first, part.last), np.diff(bounds[part.first : part.last + 1]))
-                begin = part.offsets[text - part.first] + start[a:b]
-                end = begin + windows[a:b] + length - 1
-                spans = SpanHashes(BYTE_CODES[part.data])
-                whole = spans.spans(begin, end)
-                order = np.lexsort((ids[text], whole))
-                head = np.r_[True, whole[order][1:] != whole[order][:-1]]
-                first = order[np.flatnonzero(head)][np.cumsum(head) - 1]
-                done = np.zeros(len(order), bool)
-                done[order] = ids[text[first]] < ids[text[order]]
-                grams = spans.windows(GRAM_BYTES)
-                edges = np.column_stack([begin, end - GRAM_BYTES + 1]).ravel()
-                marks = np.minimum.reduceat(np.append(grams, grams[:1]), edges)[::2] if len(edges) else whole
-                marks = np.where(done, ids[text].view(np.uint64), marks)
-                data = part.data.tobytes()
-                cut = [b"" if d else data[x:y] for d, x, y in zip(done, begin.tolist(), end.tolist())]
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array((marks % np.uint64(buckets)).astype(np.int32)),
-                    "id": ids[text], "copy": copies[text], "start": pa.array(start[a:b], pa.int32()),
-                    "windows": pa.array(windows[a:b], pa.int32()), "excerpt": pa.array(cut, pa.binary()),
-                })
+    blocks = Blocks(docs, id_col, text_col)
+    buckets = blocks.count
+
+    def excerpts(table: pa.Table, marks: pa.Table) -> pa.Table:
+        """Text of each run, dealt by its mark; a run that a smaller id of the block has too is settled here."""
+        texts, _ = distinct_texts(table)
+        ids = texts["id"].to_numpy()
+        runs, whole, dealt, cuts = [], [], [], []
+        for part, found in suspect_runs(texts, marks, byte_units, length, GRAM_BYTES):
+            begin = part.offsets[found.text - part.first] + found.start
+            end = begin + found.windows + length - 1
+            spans = SpanHashes(BYTE_CODES[part.data])
+            grams = spans.windows(GRAM_BYTES)
+            edges = np.column_stack([begin, end - GRAM_BYTES + 1]).ravel()
+            dealt.append(np.minimum.reduceat(np.append(grams, grams[:1]), edges)[::2] if len(edges) else grams[:0])
+            runs.append(found)
+            whole.append(spans.spans(begin, end))
+            cuts.append((part.data, begin, end))
+        text, start, windows = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*runs)) if runs else [np.zeros(0, np.int64)] * 3
+        whole, dealt = (np.concatenate([np.zeros(0, np.uint64), *x]) for x in (whole, dealt))
+        order = np.lexsort((text, whole))
+        head = np.ones(len(order), bool)
+        head[1:] = whole[order][1:] != whole[order][:-1]
+        first = order[np.flatnonzero(head)][np.cumsum(head) - 1]
+        done = np.zeros(len(order), bool)
+        done[order] = ids[text[first]] < ids[text[order]]
+        excerpt, at = [], 0
+        for data, begin, end in cuts:
+            data = data.tobytes()
+            settled = done[at : at + len(begin)].tolist()
+            excerpt += [b"" if d else data[x:y] for d, x, y in zip(settled, begin.tolist(), end.tolist())]
+            at += len(begin)
+        block = table["block"][0].as_py()
+        return pa.table({
+            "bucket": pa.array(np.where(done, block, (dealt % np.uint64(buckets)).astype(np.int64)), pa.int32()),
+            "block": pa.array(np.full(len(text), block), pa.int32()), "text": pa.array(text, pa.int32()), "id": ids[text],
+            "start": pa.array(start, pa.int32()), "windows": pa.array(windows, pa.int32()), "excerpt": pa.array(excerpt, pa.binary()),
+        })
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["bucket"]):
@@ -204,47 +206,37 @@ def remove_shared_bytes(
             row, step, windows = (np.concatenate(x) for x in zip(*found))
             if len(row):
                 yield pa.RecordBatch.from_pydict({
-                    "id": group["id"][row], "copy": group["copy"][row],
+                    "block": group["block"][row], "text": group["text"][row],
                     "start": pa.array(group["start"][row] + step, pa.int32()), "windows": pa.array(windows, pa.int32()),
                 })
 
+    def cut(table: pa.Table, gone: pa.Table) -> pa.Table:
+        texts, text_of = distinct_texts(table)
+        runs, bounds = removed_runs(gone, texts.num_rows)
+        out = {"id": table["id"], "n_bytes": [], "n_removed": [], "n_spans": [], "left": []}
+        row = 0
+        for part in text_slices(table["text"].combine_chunks()):
+            for x, y in zip(part.offsets[:-1], part.offsets[1:]):
+                a, b = bounds[text_of[row] : text_of[row] + 2] if text_of[row] >= 0 else (0, 0)
+                text = part.data[x:y]
+                lost = covered(runs.start[a:b], runs.start[a:b] + runs.windows[a:b] + length - 1, len(text)) if a < b else np.zeros(len(text), bool)
+                out["n_bytes"].append(len(text))
+                out["n_removed"].append(int(lost.sum()))
+                out["n_spans"].append(int((lost & ~np.r_[False, lost[:-1]]).sum()) if a < b else 0)
+                out["left"].append(text[~lost].tobytes())
+                row += 1
+        return pa.table(out, schema=pa.schema([
+            ("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("left", pa.binary()),
+        ]))
+
+    marks = blocks.repeated_marks(byte_units, length, GRAM_BYTES, within=False)
     removed = (
-        suspects.mapInArrow(excerpts, "bucket int, id long, copy long, start int, windows int, excerpt binary")
-        .repartition("bucket")
+        blocks.dealt(
+            blocks.with_rows(marks, excerpts, "bucket int, block int, text int, id long, start int, windows int, excerpt binary"), "bucket"
+        )
         .sortWithinPartitions("bucket")
-        .mapInArrow(repeats, "id long, copy long, start int, windows int")
-        .groupBy("id", "copy")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("gone"))
-    )
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = {"id": batch.column("id"), "copy": batch.column("copy"), "n_removed": [], "n_spans": [], "left": []}
-            gone = batch.column("gone")
-            bounds, values = gone.offsets.to_numpy(), gone.flatten()
-            start, windows = (values.field(k).to_numpy() for k in (0, 1))
-            for part in text_slices(batch.column("text"), SLICE_BYTES):
-                for i in range(part.first, part.last):
-                    a, b = bounds[i] - bounds[0], bounds[i + 1] - bounds[0]
-                    text = part.data[part.offsets[i - part.first] : part.offsets[i - part.first + 1]]
-                    lost = covered(start[a:b], start[a:b] + windows[a:b] + length - 1, len(text))
-                    out["n_removed"].append(int(lost.sum()))
-                    out["n_spans"].append(int((lost & ~np.r_[False, lost[:-1]]).sum()))
-                    out["left"].append(text[~lost].tobytes())
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("id", pa.int64()), ("copy", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("left", pa.binary()),
-            ]))
-
-    changed = (
-        suspects.select("id", "copy", "text")
-        .join(removed, ["id", "copy"])
-        .mapInArrow(cut, "id long, copy long, n_removed long, n_spans long, left binary")
-        .select("id", "copy", "n_removed", "n_spans", kept_as(F.col("left")).alias("left"))
-    )
-    whole = texts.select(
-        "id", "copy", F.octet_length("text").cast("long").alias("n_bytes"), kept_as(F.col("text").cast("binary")).alias("whole")
+        .mapInArrow(repeats, "block int, text int, start int, windows int")
     )
-    return whole.join(changed, ["id", "copy"], "left").select(
-        F.col("id").alias(id_col), "n_bytes", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_removed", "n_spans")),
-        F.coalesce("left", "whole").alias("kept"),
+    return blocks.with_rows(removed, cut, "id long, n_bytes long, n_removed long, n_spans long, left binary").select(
+        F.col("id").alias(id_col), "n_bytes", "n_removed", "n_spans", kept_as(F.col("left")).alias("kept")
     )
