@@ -142,7 +142,7 @@ def remove_shared_bytes(
     bytes left, or what ``kept_as`` makes of them, such as a digest.
     """
     blocks = Blocks(docs, id_col, text_col)
-    buckets = blocks.count
+    buckets = 4 * blocks.count
 
     def excerpts(table: pa.Table, marks: pa.Table) -> pa.Table:
         """Text of each run, dealt by its mark; a run that a smaller id of the block has too is settled here."""
@@ -167,47 +167,63 @@ def remove_shared_bytes(
         first = order[np.flatnonzero(head)][np.cumsum(head) - 1]
         done = np.zeros(len(order), bool)
         done[order] = ids[text[first]] < ids[text[order]]
+        block = table["block"][0].as_py()
+        cell = np.where(done, block, (dealt % np.uint64(buckets)).astype(np.int64)) * 2 + done
         excerpt, at = [], 0
         for data, begin, end in cuts:
             data = data.tobytes()
             settled = done[at : at + len(begin)].tolist()
             excerpt += [b"" if d else data[x:y] for d, x, y in zip(settled, begin.tolist(), end.tolist())]
             at += len(begin)
-        block = table["block"][0].as_py()
+        order = np.argsort(cell, kind="stable")
+        edges = np.flatnonzero(np.diff(cell[order], prepend=-1))
+        cuts = np.r_[edges, len(order)]
+        kinds = cell[order][edges]
+        packed = [pa.compress(b"".join([excerpt[i] for i in order[x:y].tolist()]), "zstd", asbytes=True) for x, y in zip(cuts, cuts[1:])]
+        lists = {
+            name: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values[order], kind))
+            for name, values, kind in (("text", text, pa.int32()), ("id", ids[text], pa.int64()), ("start", start, pa.int32()), ("windows", windows, pa.int32()))
+        }
         return pa.table({
-            "bucket": pa.array(np.where(done, block, (dealt % np.uint64(buckets)).astype(np.int64)), pa.int32()),
-            "block": pa.array(np.full(len(text), block), pa.int32()), "text": pa.array(text, pa.int32()), "id": ids[text],
-            "start": pa.array(start, pa.int32()), "windows": pa.array(windows, pa.int32()), "excerpt": pa.array(excerpt, pa.binary()),
+            "bucket": pa.array(kinds // 2, pa.int32()), "settled": pa.array(kinds % 2 > 0), "block": pa.array(np.full(len(kinds), block), pa.int32()),
+            **lists, "excerpts": pa.array(packed, pa.binary()),
         })
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["bucket"]):
-            sizes = np.array([len(x) for x in group["excerpt"]])
-            open_rows = np.flatnonzero(sizes)
-            shard = np.cumsum(sizes[open_rows]) // SHARD_BYTES
+            counts = [len(x) for x in group["text"]]
+            settled, block = np.repeat(group["settled"].astype(bool), counts), np.repeat(group["block"], counts)
+            text, ids, start, windows = (np.concatenate(group[c]) for c in ("text", "id", "start", "windows"))
+            windows = windows.astype(np.int64)
+            sizes = np.where(settled, 0, windows + length - 1)
+            raw = np.add.reduceat(sizes, np.cumsum(counts) - counts).tolist()
+            every = b"".join([pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(group["excerpts"], raw) if n])
+            data, ends = np.frombuffer(every, np.uint8), np.cumsum(sizes)
+            open_rows = np.flatnonzero(~settled)
+            shard = ends[open_rows] // SHARD_BYTES
             table, shards = None, []
             for rows in np.split(open_rows, np.flatnonzero(np.diff(shard)) + 1) if len(open_rows) else []:
-                data = np.frombuffer(b"".join(group["excerpt"][rows]), np.uint8)
-                windows = group["windows"][rows].astype(np.int64)
-                offset = np.cumsum(sizes[rows]) - sizes[rows]
-                of_row = np.repeat(np.arange(len(rows)), windows)
-                step = np.arange(len(of_row)) - np.repeat(np.cumsum(windows) - windows, windows)
-                strings, least, which = sorted_strings(data, offset[of_row] + step, group["id"][rows][of_row], length)
-                shards.append((rows[of_row], step, strings, which))
+                first = ends[rows[0]] - sizes[rows[0]]
+                of_row = np.repeat(rows, windows[rows])
+                step = np.arange(len(of_row)) - np.repeat(np.cumsum(windows[rows]) - windows[rows], windows[rows])
+                strings, least, which = sorted_strings(
+                    data[first : ends[rows[-1]]], ends[of_row] - sizes[of_row] - first + step, ids[of_row], length
+                )
+                shards.append((of_row, step, strings, which))
                 table = (strings, least) if table is None else merged(table, (strings, least))
-            settled_rows = np.flatnonzero(sizes == 0)
-            found = [(settled_rows, np.zeros(len(settled_rows), np.int64), group["windows"][settled_rows].astype(np.int64))]
+            settled_rows = np.flatnonzero(settled)
+            found = [(settled_rows, np.zeros(len(settled_rows), np.int64), windows[settled_rows])]
             for row, step, strings, which in shards:
                 least = table[1][np.searchsorted(table[0], strings)][which]
-                gone = np.flatnonzero(least < group["id"][row])
+                gone = np.flatnonzero(least < ids[row])
                 if len(gone):
                     first = np.flatnonzero(np.r_[True, (np.diff(row[gone]) != 0) | (np.diff(step[gone]) != 1)])
                     found.append((row[gone][first], step[gone][first], np.diff(np.r_[first, len(gone)])))
-            row, step, windows = (np.concatenate(x) for x in zip(*found))
+            row, step, count = (np.concatenate(x) for x in zip(*found))
             if len(row):
                 yield pa.RecordBatch.from_pydict({
-                    "block": group["block"][row], "text": group["text"][row],
-                    "start": pa.array(group["start"][row] + step, pa.int32()), "windows": pa.array(windows, pa.int32()),
+                    "block": pa.array(block[row], pa.int32()), "text": pa.array(text[row], pa.int32()),
+                    "start": pa.array(start[row] + step, pa.int32()), "windows": pa.array(count, pa.int32()),
                 })
 
     def cut(table: pa.Table, gone: pa.Table) -> pa.Table:
@@ -232,7 +248,11 @@ def remove_shared_bytes(
     marks = blocks.repeated_marks(byte_units, length, GRAM_BYTES, within=False)
     removed = (
         blocks.dealt(
-            blocks.with_rows(marks, excerpts, "bucket int, block int, text int, id long, start int, windows int, excerpt binary"), "bucket"
+            blocks.with_rows(
+                marks, excerpts,
+                "bucket int, settled boolean, block int, text array<int>, id array<long>, start array<int>, windows array<int>, excerpts binary",
+            ),
+            "bucket",
         )
         .sortWithinPartitions("bucket")
         .mapInArrow(repeats, "block int, text int, start int, windows int")
