@@ -22,7 +22,7 @@ from meltflow.operators import profile as P
 from meltflow.operators.bands import mean_bands
 from meltflow.operators.fill import forward_fill
 from meltflow.operators.regression import with_expected
-from meltflow.plans import capability, log_split
+from meltflow.plans import breakdowns, capability, log_split
 from meltflow.plans import reports as R
 from meltflow.plans.cleaning import preprocess_heats
 from meltflow.sources.catalog import export_table, publish_tables, read_export, shared_dir, warehouse_dir, write_table
@@ -485,6 +485,16 @@ def furnace_time_per_ton(spark: SparkSession, root: str) -> DataFrame:
     return capability.furnace_time_per_ton(load_model(spark, root))
 
 
+def profit_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly profit changes by grade, from volume and from the grade mix."""
+    return breakdowns.profit_bridge(load_model(spark, root))
+
+
+def shift_lead_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Production and delay minutes per shift lead."""
+    return breakdowns.shift_lead_delays(_log(spark, root))
+
+
 # -- chart data ---------------------------------------------------------------
 
 
