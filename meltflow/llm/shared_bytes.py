@@ -1,11 +1,10 @@
 """Removal of byte strings that an earlier document holds, by suffix arrays.
 
 Suffix arrays are built per shard from the places that may repeat: ranks by the first
-eight bytes are refined by doubling, as Larsson and Sadakane do, for those suffixes
-only that are still tied.  Common prefixes of neighbours follow in text order, as
-Kasai and others do, and delimit the strings that occur more than once.  The sorted
-strings of several shards are merged by binary search, which finds the smallest
-document of each.
+four bytes are refined by doubling, as Manber and Myers do, up to the length of a
+string, so that neighbours of one rank share it.  Of equal places only the one in the
+smallest document is sorted.  The sorted strings of several shards are merged by binary
+search, which finds the smallest document of each.
 
 Defined cases: a null text is empty; matches never cross documents; texts shorter than
 ``length`` lose nothing; rows without an id lose nothing and are no source; rows of one
@@ -27,99 +26,67 @@ from meltflow.llm.tokens import BYTE_CODES, SpanHashes, Texts, text_slices
 
 GRAM_BYTES = 16
 SHARD_BYTES = 2 << 20
-#: Runs of text compared side by side when common prefixes are measured.
-LANES = 4096
 
 
 def byte_units(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return BYTE_CODES[texts.data], texts.offsets
 
 
-def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as one big-endian number, with zeros past the end."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
-    pairs = padded[:-1] << np.uint64(8) | padded[1:]
-    fours = pairs[:-2] << np.uint64(16) | pairs[2:]
-    return (fours[:-4] << np.uint64(32) | fours[4:])[: len(data)]
+def key_order(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of keys of some ``bits``, and whether each differs from the one before in it."""
+    width = len(keys).bit_length()
+    if bits + width <= 64:  # plain numbers sort several times faster than places by their keys
+        packed = np.sort(keys << np.uint64(width) | np.arange(len(keys), dtype=np.uint64))
+        order, held = (packed & np.uint64((1 << width) - 1)).astype(np.int64), packed >> np.uint64(width)
+    else:
+        order = np.argsort(keys)
+        held = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = held[1:] != held[:-1]
+    return order, new
 
 
-def suffix_order(heads: np.ndarray, depth: int) -> np.ndarray:
-    """Positions ordered by at least the first ``depth`` bytes from there on."""
-    n = len(heads)
-    order = np.argsort(heads, kind="stable")
-    rank = np.empty(n + 1, np.int64)
-    rank[n] = -1
-    first = np.flatnonzero(np.r_[True, heads[order][1:] != heads[order][:-1]])
-    rank[order] = np.repeat(first, np.diff(np.r_[first, n]))
-    reach = 8
-    while reach < depth:
-        ties = np.diff(np.r_[first, n])
-        open_slots = np.flatnonzero(np.repeat(ties > 1, ties))
-        if not len(open_slots):
-            break
-        at = order[open_slots]
-        group, then = rank[at], rank[np.minimum(at + reach, n)]
-        inner = np.lexsort((then, group))
-        at, group, then = at[inner], group[inner], then[inner]
-        order[open_slots] = at
-        new = np.r_[True, (group[1:] != group[:-1]) | (then[1:] != then[:-1])]
-        rank[at] = open_slots[np.flatnonzero(new)][np.cumsum(new) - 1]
-        starts = np.ones(n, bool)
-        starts[open_slots] = new
-        first = np.flatnonzero(starts)
-        reach *= 2
-    return order
+def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` in order of the ``length`` bytes from there on, and whether each differs from the one before.
 
-
-def common_prefixes(heads: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """Common prefix of each suffix with the one before it in ``order``, counted up to ``limit``.
-
-    In text order, a suffix whose neighbour moves on by one byte with it loses one byte
-    of common prefix at most, so its comparison begins where the last one ended.  Many
-    stretches of text advance together.
+    The ranks of two shorter strings, which overlap in the last step, rank the longer one
+    that they make up.  Strings must end within ``data``.
     """
-    n = len(order)
-    before = np.full(n, -1)
-    before[order[1:]] = order[:-1]
-    padded = np.concatenate([heads, np.zeros(limit + 9, np.uint64)])
-    common = np.zeros(n, np.int64)
-    stride = -(-n // LANES)
-    lanes = np.arange(0, n, stride)
-    held, last = np.zeros(len(lanes), np.int64), np.full(len(lanes), -2)
-    for step in range(stride):
-        at = lanes + step
-        live = at < n
-        at, lanes = at[live], lanes[live]
-        other = before[at]
-        held = np.where((other > 0) & (other == last[live] + 1), np.maximum(held[live] - 1, 0), 0)
-        last = other
-        going = np.flatnonzero((other >= 0) & (held < limit))
-        while len(going):
-            differ = padded[at[going] + held[going]] ^ padded[other[going] + held[going]]
-            _, bits = np.frexp((differ >> np.uint64(11)).astype(np.float64))
-            equal = np.where(differ >> np.uint64(11), (53 - bits) // 8, np.where(differ, 6 + (differ < 256), 8))
-            held[going] += equal
-            going = going[(equal == 8) & (held[going] < limit)]
-        common[at] = np.minimum(held, limit)
-    return common
+    codes = data.astype(np.uint64)
+    pairs = codes[:-1] << np.uint64(8) | codes[1:]
+    keys, bits, reach = pairs[:-2] << np.uint64(16) | pairs[2:], 32, 4
+    while True:
+        order, new = key_order(keys, bits)
+        if reach == length:
+            return order, new
+        rank = np.empty(len(order), np.uint64)
+        rank[order] = np.cumsum(new)
+        half = len(rank).bit_length()
+        step = min(reach, length - reach)
+        reach += step
+        at = starts if reach == length else slice(0, len(rank) - step)
+        then = starts + step if reach == length else slice(step, None)
+        keys, bits = rank[at] << np.uint64(half) | rank[then], 2 * half
 
 
 def sorted_strings(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct strings from ``starts`` in order, the smallest id of each, and the string of each start."""
-    heads = eight_bytes(data)
-    order = suffix_order(heads, length)
-    long_enough = common_prefixes(heads, order, length)[order] >= length
-    place = np.full(len(data), -1)
-    place[starts] = np.arange(len(starts))
-    group = np.cumsum(~long_enough) - 1
-    chosen = place[order] >= 0
-    at, group = place[order[chosen]], group[chosen]
-    first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    order, new = suffix_order(data, starts, length)
+    first = np.flatnonzero(new)
     which = np.empty(len(starts), np.int64)
-    which[at] = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(at)]))
+    which[order] = np.cumsum(new) - 1
     text = np.ones((len(first), length + 1), np.uint8)
-    text[:, :length] = np.lib.stride_tricks.sliding_window_view(data, length)[starts[at[first]]]
-    return text.view(f"S{length + 1}")[:, 0], np.minimum.reduceat(ids[at], first), which
+    text[:, :length] = np.lib.stride_tricks.sliding_window_view(data, length)[starts[order[first]]]
+    return text.view(f"S{length + 1}")[:, 0], np.minimum.reduceat(ids[order], first), which
+
+
+def held_earlier(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Whether a smaller id has the same whole text."""
+    number: dict[bytes, int] = {}
+    which = np.array([number.setdefault(x, len(number)) for x in texts], np.int64)
+    least = np.full(len(number), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, ids)
+    return least[which] < ids
 
 
 def merged(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -198,8 +165,12 @@ def remove_shared_bytes(
             sizes = np.where(settled, 0, windows + length - 1)
             raw = np.add.reduceat(sizes, np.cumsum(counts) - counts).tolist()
             every = b"".join([pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(group["excerpts"], raw) if n])
-            data, ends = np.frombuffer(every, np.uint8), np.cumsum(sizes)
-            open_rows = np.flatnonzero(~settled)
+            open_rows, ends = np.flatnonzero(~settled), np.cumsum(sizes)
+            texts = [every[x:y] for x, y in zip((ends - sizes)[open_rows].tolist(), ends[open_rows].tolist())]
+            later = held_earlier(texts, ids[open_rows])
+            settled[open_rows[later]], sizes[open_rows[later]] = True, 0
+            data = np.frombuffer(b"".join([x for x, gone in zip(texts, later.tolist()) if not gone]), np.uint8)
+            open_rows, ends = open_rows[~later], np.cumsum(sizes)
             shard = ends[open_rows] // SHARD_BYTES
             table, shards = None, []
             for rows in np.split(open_rows, np.flatnonzero(np.diff(shard)) + 1) if len(open_rows) else []:
