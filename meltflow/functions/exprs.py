@@ -84,9 +84,3 @@ def pearson(a: str | Column, b: str | Column) -> Column:
     Spark's ``corr`` would divide by zero instead.
     """
     return F.try_divide(F.regr_sxy(col(a), col(b)), F.sqrt(F.regr_sxx(col(a), col(b)) * F.regr_syy(col(a), col(b))))
-
-
-def pearson_self(a: str | Column) -> Column:
-    """r of a column with itself: 1 when it has two values and varies, else NULL."""
-    e = col(a)
-    return F.when((F.count(e) >= 2) & (F.var_pop(e) > 0), F.lit(1.0))

@@ -52,6 +52,33 @@ def test_correlation_matrix_matches_pairwise_pandas(spark):
     assert got[("a", "k")] is None and got[("k", "k")] is None
 
 
+def test_correlation_matrix_reads_each_row_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(0, 3000, numPartitions=3).selectExpr("double(id) a", "double(id * id) b")
+    assert len(P.correlation_matrix(df.mapInArrow(counted, df.schema), ["a", "b"]).collect()) == 4
+    assert read.value == 3000
+
+
+def test_correlation_is_exact_across_partitions(spark):
+    draw = np.random.default_rng(1)
+    a = 1e9 + draw.standard_normal(4000)
+    b = a + draw.standard_normal(4000)
+    constant = np.where(np.arange(4000) % 2, 0.1, draw.standard_normal(4000))
+    rows = [(float(x), float(y), float(c), 1.0 if i % 2 else None, float(i) if i == 7 else None) for i, (x, y, c) in enumerate(zip(a, b, constant))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, half double, one double").selectExpr("*", "if(half is null, null, a) odd_a").repartition(7)
+    got = {(r.col_a, r.col_b): r.r for r in P.correlation_matrix(df, ["a", "b", "c", "one", "odd_a"]).collect()}
+    assert math.isclose(got[("a", "b")], np.corrcoef(a - 1e9, b - 1e9)[0, 1], rel_tol=1e-6)
+    assert got[("b", "a")] == got[("a", "b")] and got[("a", "a")] == 1
+    # c varies, but not in the rows that have odd_a; a single row has no correlation.
+    assert got[("c", "odd_a")] is None and got[("one", "one")] is None and got[("a", "one")] is None
+
+
 def test_column_summary_matches_pandas(spark):
     df, rows = _frame(spark)
     pdf = pd.DataFrame(rows, columns=df.columns)
