@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,20 @@ class Bags(NamedTuple):
     weight: np.ndarray
 
 
+class LabelledBags(NamedTuple):
+    """Subwords of all labelled texts in a row: text i holds those from ``offsets[i]`` to ``offsets[i + 1]``."""
+
+    offsets: np.ndarray
+    slot: np.ndarray
+    weight: np.ndarray
+    label: np.ndarray
+
+    def some(self, rows: np.ndarray) -> Bags:
+        starts, ends = self.offsets[rows], self.offsets[rows + 1]
+        at = np.concatenate([np.arange(x, y) for x, y in zip(starts, ends)])
+        return Bags(np.repeat(np.arange(len(rows)), ends - starts), self.slot[at], self.weight[at].astype(float))
+
+
 class SubwordModel(NamedTuple):
     """A weight and a vector for each known bucket, and the softmax over their average."""
 
@@ -105,22 +120,21 @@ class SubwordModel(NamedTuple):
         return 1 / (1 + np.exp(logits[:, 0] - logits[:, 1]))
 
 
-def train(model: SubwordModel, bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> SubwordModel:
+def train(model: SubwordModel, bags: LabelledBags) -> SubwordModel:
     """Fit vectors and softmax to 0/1 labels by stochastic gradient steps that adapt to each vector."""
     draw = np.random.default_rng(0)
     model = model._replace(vectors=draw.uniform(-1, 1, (len(model.buckets), DIMENSIONS)) / DIMENSIONS)
     seen_vectors, seen_softmax, seen_bias = np.full(len(model.buckets), 1e-8), 1e-8, 1e-8
     for _ in range(EPOCHS):
-        order = draw.permutation(len(bags))
+        order = draw.permutation(len(bags.label))
         for i in range(0, len(order), BATCH):
             rows = order[i : i + BATCH]
-            sizes = [len(bags[r][0]) for r in rows]
-            part = Bags(np.repeat(np.arange(len(rows)), sizes), *(np.concatenate([bags[r][k] for r in rows]) for k in (0, 1)))
+            part = bags.some(rows)
             average = model.averages(part, len(rows))
             logits = average @ model.softmax + model.bias
             gradient = np.exp(logits - logits.max(axis=1, keepdims=True))
             gradient /= gradient.sum(axis=1, keepdims=True)
-            gradient[np.arange(len(rows)), labels[rows]] -= 1
+            gradient[np.arange(len(rows)), bags.label[rows]] -= 1
             back = gradient @ model.softmax.T / model.totals(part, len(rows))[:, None]
             slots, which = np.unique(part.slot, return_inverse=True)
             step = np.column_stack([np.bincount(which, part.weight * column[part.row], len(slots)) for column in back.T])
@@ -200,9 +214,11 @@ def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_c
                     "weight": pa.ListArray.from_arrays(cuts, pa.array(bags.weight, pa.float32())),
                 })
 
-    rows = texts.mapInArrow(bagged, "label int, slot array<int>, weight array<float>").toPandas()
-    bags = [(np.asarray(s, np.int64), np.asarray(w, float)) for s, w in zip(rows["slot"], rows["weight"])]
-    return train(blank, bags, np.clip(rows["label"].to_numpy(), 0, 1))
+    # One array for all texts: an object for each would take several times the memory.
+    rows = texts.mapInArrow(bagged, "label int, slot array<int>, weight array<float>").toArrow()
+    sizes = pc.list_value_length(rows["slot"]).to_numpy()
+    slot, weight = (pc.list_flatten(rows[c]).to_numpy() for c in ("slot", "weight"))
+    return train(blank, LabelledBags(np.r_[0, np.cumsum(sizes, dtype=np.int64)], slot, weight, np.clip(rows["label"].to_numpy(), 0, 1)))
 
 
 def with_scores(docs: DataFrame, model: SubwordModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ All texts, insults included, are made up for the tests.
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -39,6 +40,27 @@ def test_unseen_misspellings_are_caught(spark):
     assert right >= 0.95 * len(unseen), wrong
 
 
+def test_training_texts_take_few_bytes_per_subword(spark, monkeypatch):
+    found = {}
+
+    def train(model, bags):
+        found.update(bytes=tracemalloc.get_traced_memory()[1], subwords=len(bags.slot))
+        return model
+
+    monkeypatch.setattr(toxicity, "train", train)
+    draw = random.Random(2)
+    either = [["".join(draw.choices(letters, k=7)) for _ in range(60)] for letters in ("abcdefgh", "opqrstuv")]
+    rows = [(i, " ".join(draw.choices(either[i % 2], k=60)), i % 2) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    tracemalloc.start()
+    try:
+        toxicity.train_on(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    finally:
+        tracemalloc.stop()
+    assert found["subwords"] > 500_000
+    assert found["bytes"] < 16 * found["subwords"]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 0), (2, 1)]])
 def test_odd_texts_and_few_labels_give_scores(spark, labels):
     rows = [(None, "some words"), (1, None), (2, ""), (2, "x" * 300_000), (3, " \n"), (3, "é")]
