embedding_near_dedup: draw hash planes once per worker

Symptom: Comparing near-duplicate vectors took 5,786 CPU seconds per input GB, most of it in Python.
Evidence: The comparison stage took 99 of the task seconds on 51,282 vectors. It drew the random planes anew and hashed all members for every bucket, though most buckets hold no near pair.
Fix: Planes are drawn once per worker and vector length, and members are hashed only in buckets that hold a near pair.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 596 -> 315 s, shuffle 1.66 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 139 -> 143 MB; at 6 GB of input CPU 7932 -> 1975 s, shuffle 24.09 -> 17.59 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 0.6 GB of input CPU 444 -> 354 s, shuffle 1.23 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 176 -> 143 MB.

@@ -14,6 +14,7 @@ under one id, one is compared.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -36,10 +37,15 @@ def planes_and_tables(n: int, limit: float, miss: float) -> tuple[int, int]:
     return planes, math.ceil(math.log(miss) / math.log(1 - same_side**planes))
 
 
+@functools.lru_cache(maxsize=4)
+def _normals(length: int, count: int) -> np.ndarray:
+    """Normals of the planes for vectors of one length, drawn once per worker."""
+    return np.random.default_rng(length).standard_normal((length, count))
+
+
 def table_codes(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
     """Sign code of each vector in each table."""
-    normals = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], planes * tables))
-    signs = (vectors @ normals > 0).reshape(len(vectors), tables, planes)
+    signs = (vectors @ _normals(vectors.shape[1], planes * tables) > 0).reshape(len(vectors), tables, planes)
     return signs @ (1 << np.arange(planes, dtype=np.int64))
 
 
@@ -80,7 +86,7 @@ def near_vectors(
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["key", "left", "right"]):
             units = _unit(np.stack(group["vector"]))
-            codes = table_codes(units, planes, tables)
+            codes = None
             table = int((group["key"][0] - units.shape[1]) // 65_537 % tables)
             one_block = group["left"][0] == group["right"][0]
             for a, b, same in _tiles(group["block"], one_block):
@@ -90,6 +96,8 @@ def near_vectors(
                 i, j = np.nonzero(near)
                 if not len(i):
                     continue
+                if codes is None:
+                    codes = table_codes(units, planes, tables)
                 ids = group["id"]
                 first = ~(codes[a[i], :table] == codes[b[j], :table]).any(axis=1)
                 seen = np.bincount(i[first], group["copies"][b[j[first]]], len(a)).astype(np.int64)
