private_details: keep the details found instead of searching again

Symptom: Replacing private details took 1,191 CPU seconds per input GB.
Evidence: Four stages of 77 to 98 task seconds each ran the same search over all texts, for names and for other details, once to assign surrogates and once to look them up. The last stage ran the patterns again for each use of their result.
Fix: The details found are kept once and read from there. The last stage runs the patterns only on documents that have details, and its results are computed once per row.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1311 -> 481 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.81 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 12943 -> 3518 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 36.24 -> 18.13 GB, longest task 208 -> 34 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 446 -> 261 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meltflow.llm.frames import settled
+from meltflow.llm.frames import settled, with_once
 
 #: Titles before a name, by gender.
 MALE_TITLES = ["Mr", "Sir", "Lord", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
@@ -158,7 +158,8 @@ def replace_private_details(
     has_detail = F.coalesce(may_have, F.lit(False))
     texts = docs.select(*(F.col(f"`{c}`") for c in columns))
     shared_case = lambda d: F.when(_kind(d).isin("email", "secret", "ipv6"), F.lower(d)).otherwise(d)
-    mentions = (
+    # Kept, as names, surrogates and the table of each document all read them, and the search is costly.
+    mentions = settled(
         texts.where(has_detail)
         .select(F.col(f"`{id_col}`").alias("_id"), F.explode(F.array_distinct(found)).alias("written"))
         .select("_id", "written", _kind(F.col("written")).alias("kind"), shared_case(F.col("written")).alias("detail"))
@@ -169,26 +170,29 @@ def replace_private_details(
     shouted = (F.col("written") != F.col("detail")) & (F.col("written") == F.upper("written"))
     in_case = F.when(shouted, F.upper("surrogate")).otherwise(F.col("surrogate"))
     is_name = F.col("kind").startswith("given") | (F.col("kind") == "surname")
+    assigned = F.col("surrogate").isNotNull()
     known = (
         mentions.unionByName(names.withColumn("written", F.col("detail")))
-        .join(surrogates, ["kind", "detail"])
+        .join(surrogates, ["kind", "detail"], "left")
         .groupBy("_id")
         .agg(
-            F.map_from_entries(F.collect_set(F.struct("written", in_case.alias("surrogate")))).alias("_known"),
-            F.array_join(F.reverse(F.array_sort(F.collect_set(F.when(is_name, F.col("written"))))), "|").alias("_names"),
+            F.map_from_entries(F.collect_set(F.when(assigned, F.struct("written", in_case.alias("surrogate"))))).alias("_known"),
+            F.array_join(F.reverse(F.array_sort(F.collect_set(F.when(assigned & is_name, F.col("written"))))), "|").alias("_names"),
         )
     )
-    between = F.split(text, ANY_DETAIL, -1)
+    # Only documents with mentions are searched again.
+    mentioned = F.col("_known").isNotNull()
+    pieces = texts.where(has_detail).join(known, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")), "left")
+    pieces = with_once(pieces, "_found", F.when(mentioned, found).otherwise(F.array().cast("array<string>")))
+    pieces = with_once(pieces, "_between", F.when(mentioned, F.split(text, ANY_DETAIL, -1)).otherwise(F.array(text)))
+    found, between = F.col("_found"), F.col("_between")
     looked_up = lambda a, b: F.concat(a, F.coalesce(F.try_element_at(F.col("_known"), b), b, F.lit("")))
     any_name = F.concat(F.lit(r"(?<!\p{L})(?:"), "_names", F.lit(r")(?!\p{L})"))
     again = F.concat(any_name, F.lit("(?: "), any_name, F.lit(")*"))
     has_names = F.col("_names") != ""
     n_again = F.when(has_names, F.regexp_count(F.array_join(between, "\n"), again)).otherwise(0)
-    changed = (
-        texts.where(has_detail)
-        .join(known, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")), "left")
-        .withColumn(count_col, (F.size(found) + F.coalesce(n_again, F.lit(0))).cast("long"))
-        .withColumn(text_col, F.array_join(F.zip_with(between, found, looked_up), ""))
+    changed = pieces.withColumn(count_col, (F.size(found) + F.coalesce(n_again, F.lit(0))).cast("long")).withColumn(
+        text_col, F.array_join(F.zip_with(between, found, looked_up), "")
     )
     named = F.array_join(F.zip_with(F.split(text, any_name, -1), F.regexp_extract_all(text, any_name, F.lit(0)), looked_up), "")
     changed = changed.withColumn(text_col, F.when(has_names, named).otherwise(text)).select(*(F.col(f"`{c}`") for c in columns), count_col)
