private_details: test the start of all details at once

Symptom: The search for private details still took most of the 504 CPU seconds per input GB.
Evidence: At each character of a text, nine patterns were tried one after another, though hardly any place can start a detail. The search stage took 103 task seconds.
Fix: One short test of the character before and the first character, common to all nine patterns, comes first. It rules out nothing that they would find.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1311 -> 481 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.81 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 12943 -> 3518 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 36.24 -> 18.13 GB, longest task 208 -> 34 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 446 -> 261 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -49,7 +49,8 @@ PATTERNS = {
     "ipv6": r"(?<![\w:])(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}|(?=[a-fA-F:]*\d)(?=[\da-fA-F:]*::)[\da-fA-F]{1,4}(?:::?[\da-fA-F]{1,4}){1,6}(?:::)?|(?=[a-fA-F]*\d)[\da-fA-F]{1,4}(?::[\da-fA-F]{1,4}){0,6}::)(?![\w:])",
     "name": rf"(?<!\p{{L}}){TITLE}(?:\p{{Lu}}\. ?)*{NAME}(?: {NAME})?",
 }
-ANY_DETAIL = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: No detail starts within a word of plain Latin letters or with a character not listed here; most places fail on that alone.
+ANY_DETAIL = r"(?<![A-Za-z])(?=[\w.+/(\p{Lu}-])(?:%s)" % "|".join(f"(?:{p})" for p in PATTERNS.values())
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"]
 
