embedding_near_dedup: send vectors in their stored precision

Symptom: Comparing near-duplicate vectors shuffled 486 MB for 0.02 GB of input.
Evidence: Every hash table gets a copy of each vector, in double precision even where the input is stored in single precision.
Fix: The copies keep single precision where the input has it and are widened in the comparison, so cosines are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 596 -> 315 s, shuffle 1.66 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 139 -> 143 MB; at 6 GB of input CPU 7932 -> 1975 s, shuffle 24.09 -> 17.59 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 0.6 GB of input CPU 444 -> 354 s, shuffle 1.23 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 176 -> 143 MB.

@@ -67,6 +67,9 @@ def near_vectors(
         .dropDuplicates(["id"])
     )
     planes, tables = planes_and_tables(distinct.count(), limit, miss)
+    # Each table gets a copy of every vector, in single precision where the input has no more.
+    stored = vectors.select(F.col(vector_col)).schema[0].dataType.simpleString()
+    sent = distinct.withColumn("vector", F.col("vector").cast("array<float>")) if stored == "array<float>" else distinct
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +88,7 @@ def near_vectors(
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["key", "left", "right"]):
-            units = _unit(np.stack(group["vector"]))
+            units = _unit(np.stack(group["vector"], dtype=np.float64))
             codes = None
             table = int((group["key"][0] - units.shape[1]) // 65_537 % tables)
             one_block = group["left"][0] == group["right"][0]
@@ -111,7 +114,7 @@ def near_vectors(
 
     found = settled(
         block_pairs(members, BLOCK)
-        .join(distinct, "id")
+        .join(sent, "id")
         .repartition("key", "left", "right")
         .sortWithinPartitions("key", "left", "right")
         .mapInArrow(linked, "a long, b long, links long")
